@@ -45,12 +45,13 @@ def transcript_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_SEGMENT_CONSTANTS = [
-    F.lit(T.SEGMENT_TEMPERATURE).alias("temperature"),
-    F.lit(T.SEGMENT_AVG_LOGPROB).alias("avg_logprob"),
-    F.lit(T.SEGMENT_COMPRESSION_RATIO).alias("compression_ratio"),
-    F.lit(T.SEGMENT_NO_SPEECH_PROB).alias("no_speech_prob"),
-]
+def _segment_constants():
+    return [
+        F.lit(T.SEGMENT_TEMPERATURE).alias("temperature"),
+        F.lit(T.SEGMENT_AVG_LOGPROB).alias("avg_logprob"),
+        F.lit(T.SEGMENT_COMPRESSION_RATIO).alias("compression_ratio"),
+        F.lit(T.SEGMENT_NO_SPEECH_PROB).alias("no_speech_prob"),
+    ]
 
 
 def segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +61,13 @@ def segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def utterance_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     df = segments(spark, data_dir).where(F.col("source") == "utterances")
     return df.select(
-        "transcript_id", "segment_id", "seek", "start_s", "end_s", "text", "speaker", *_SEGMENT_CONSTANTS
+        "transcript_id", "segment_id", "seek", "start_s", "end_s", "text", "speaker", *_segment_constants()
     )
 
 
 def word_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     df = segments(spark, data_dir).where(F.col("source") == "words")
-    return df.select("transcript_id", "segment_id", "seek", "start_s", "end_s", "text", *_SEGMENT_CONSTANTS)
+    return df.select("transcript_id", "segment_id", "seek", "start_s", "end_s", "text", *_segment_constants())
 
 
 SEGMENT_COLUMNS = ["transcript_id", "segment_id", "seek", "start_s", "end_s", "text", "speaker", "source"]
