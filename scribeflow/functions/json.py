@@ -22,10 +22,7 @@ from __future__ import annotations
 import json
 import math
 
-import sys
-
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
@@ -87,10 +84,6 @@ def _judge(text):
     return (kind, json.dumps(_sanitize(value), ensure_ascii=False), True, direct, within)
 
 
-# Ship this module's code with the UDF, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 @F.pandas_udf(_PY_SCHEMA)
 def _python_json(texts: pd.Series) -> pd.DataFrame:
     rows = [_judge(t) for t in texts]
