@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import computed_once
+from ..tables import spread
 from ..functions.json import array_or_null, field, strict_json, string_or_null, variant_type
 
 # Constant per-segment fields of the client format.
@@ -27,7 +29,7 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add ``v`` (VARIANT of a body that is one strict JSON object, else NULL) and
     ``parsed``; keeps every input row."""
     judged = strict_json(F.col("body"))
-    df = responses.select("*", judged.alias("_j"))
+    df = spread(responses).select("*", computed_once(judged).alias("_j"))
     is_object = F.coalesce(F.col("_j.kind") == "object", F.lit(False))
     return df.select(
         *[c for c in responses.columns],
@@ -145,7 +147,7 @@ def envelope(latest: DataFrame) -> DataFrame:
         F.when(F.col("source") == "utterances", array_or_null(field(v, "utterances")))
         .when(F.col("source") == "words", array_or_null(field(v, "words")))
     )
-    df = df.select("*", items.alias("items"))
+    df = df.select("*", computed_once(items).alias("items"))
     failed = F.coalesce(F.exists(F.col("items"), _bad_item), F.lit(False))
     return df.select("*", failed.alias("failed"))
 
