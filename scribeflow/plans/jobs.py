@@ -179,3 +179,171 @@ def classify_error(spark: SparkSession, data_dir: str) -> DataFrame:
         cls["error_type"].alias("error_type"),
         cls["error_code"].alias("error_code"),
     )
+
+
+# --------------------------------------------------------------------------------------
+# The same rules written as plain SQL over the raw tables (DuckDB dialect), used
+# to check the jobs above on real data.
+# --------------------------------------------------------------------------------------
+
+_JOB_OUTCOME_CTE = """
+starts AS (
+  SELECT transcript_id, max(submitted_at) AS start
+  FROM job_submissions WHERE transcript_id IS NOT NULL AND transcript_id <> ''
+  GROUP BY transcript_id),
+candidates AS (
+  SELECT s.transcript_id, p.polled_at, p.status, p.error,
+         row_number() OVER (PARTITION BY s.transcript_id
+                            ORDER BY p.polled_at, CASE WHEN p.status = 'error' THEN 0 ELSE 1 END,
+                                     p.error NULLS FIRST) AS rn
+  FROM starts s JOIN status_polls p
+    ON p.transcript_id = s.transcript_id AND p.poll_error IS NULL
+   AND p.status IN ('completed', 'error')
+   AND p.polled_at >= s.start AND p.polled_at < s.start + INTERVAL 300 SECOND),
+outcomes AS (
+  SELECT s.transcript_id, s.start, COALESCE(c.status, 'timeout') AS outcome, c.polled_at AS decided_at,
+         CASE WHEN c.status = 'error' THEN c.error END AS error
+  FROM starts s LEFT JOIN candidates c ON c.transcript_id = s.transcript_id AND c.rn = 1)
+"""
+
+JOB_OUTCOME_SQL = "WITH " + _JOB_OUTCOME_CTE + """
+SELECT transcript_id, outcome, decided_at, error FROM outcomes
+"""
+
+FAILURE_MESSAGE_SQL = "WITH " + _JOB_OUTCOME_CTE + """
+SELECT transcript_id, outcome,
+       CASE WHEN outcome = 'timeout' THEN 'Transcription timeout after 300 seconds'
+            ELSE 'Transcription failed: ' || COALESCE(error, 'Unknown error occurred') END AS message
+FROM outcomes WHERE outcome IN ('error', 'timeout')
+"""
+
+STATUS_CLASS_SQL = """
+SELECT transcript_id, polled_at, status,
+       CASE WHEN poll_error IS NOT NULL THEN 'poll_failed'
+            WHEN status IN ('completed', 'error') THEN 'terminal'
+            WHEN status IN ('queued', 'processing') THEN 'continue'
+            ELSE 'unknown' END AS class
+FROM status_polls
+"""
+
+POLL_STATS_SQL = """
+SELECT transcript_id,
+       count(*) AS polls,
+       count(*) FILTER (WHERE poll_error IS NULL
+                          AND (status IS NULL OR status NOT IN ('queued', 'processing', 'completed', 'error'))) AS unknown,
+       count(*) FILTER (WHERE poll_error IS NOT NULL) AS failed,
+       count(*) FILTER (WHERE status IN ('completed', 'error')) AS terminal,
+       min(polled_at) AS first_poll, max(polled_at) AS last_poll,
+       count(*) FILTER (WHERE received_at > polled_at + INTERVAL 5 MINUTE) AS late
+FROM (SELECT DISTINCT * FROM status_polls) p
+GROUP BY transcript_id
+"""
+
+READ_POLLS_SQL = """
+WITH starts AS (
+  SELECT transcript_id, max(submitted_at) AS submitted_at
+  FROM job_submissions WHERE transcript_id IS NOT NULL AND transcript_id <> ''
+  GROUP BY transcript_id)
+SELECT p.transcript_id, p.polled_at, p.status, p.error, p.poll_error, p.received_at, s.submitted_at,
+       (epoch_us(p.polled_at) - epoch_us(s.submitted_at)) / 1e6 AS offset_s,
+       (epoch_us(p.received_at) - epoch_us(p.polled_at)) / 1e6 AS lag_s
+FROM (SELECT DISTINCT * FROM status_polls) p LEFT JOIN starts s USING (transcript_id)
+"""
+
+LATEST_UPLOAD_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY finished_at DESC, upload_id DESC) AS rn,
+         count(*) OVER (PARTITION BY request_id) AS attempts
+  FROM audio_uploads)
+SELECT request_id, upload_id, attempts, upload_url, upload_error,
+       COALESCE(upload_url <> '', false) AS ok
+FROM r WHERE rn = 1
+"""
+
+LATEST_SUBMISSION_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY submitted_at DESC, submission_id DESC) AS rn,
+         count(*) OVER (PARTITION BY request_id) AS attempts
+  FROM job_submissions)
+SELECT request_id, submission_id, attempts, submitted_at, NULLIF(transcript_id, '') AS transcript_id, submit_error
+FROM r WHERE rn = 1
+"""
+
+SUBMIT_OUTCOME_SQL = """
+SELECT submission_id, request_id,
+       CASE WHEN submit_error IS NOT NULL THEN 'failed'
+            WHEN transcript_id IS NULL OR transcript_id = '' THEN 'no_id'
+            ELSE 'accepted' END AS outcome,
+       CASE WHEN submit_error IS NOT NULL THEN submit_error
+            WHEN transcript_id IS NULL OR transcript_id = '' THEN 'No transcript ID returned from AssemblyAI'
+       END AS message
+FROM job_submissions
+"""
+
+_CLASSIFY = """
+       CASE WHEN contains(lower({m}), 'timeout') THEN {a}
+            WHEN contains(lower({m}), 'invalid') OR contains(lower({m}), 'bad request') THEN {b}
+            WHEN contains(lower({m}), 'unauthorized') THEN {c}
+            WHEN contains(lower({m}), 'not found') THEN {d}
+            ELSE {e} END"""
+
+
+def _classified(m: str) -> str:
+    cols = []
+    for i, name in enumerate(["http_status", "error_type", "error_code"]):
+        values = [
+            ("408", "'timeout_error'", "'transcription_timeout'"),
+            ("400", "'invalid_request_error'", "'invalid_audio'"),
+            ("401", "'authentication_error'", "'invalid_api_key'"),
+            ("404", "'not_found_error'", "'audio_not_found'"),
+            ("500", "'api_error'", "'transcription_failed'"),
+        ]
+        a, b, c, d, e = (v[i] for v in values)
+        cols.append(_CLASSIFY.format(m=m, a=a, b=b, c=c, d=d, e=e) + f" AS {name}")
+    return ",".join(cols)
+
+
+CLASSIFY_ERROR_SQL = """
+WITH messages AS (
+  SELECT 'submit' AS origin, submit_error AS message FROM job_submissions WHERE submit_error IS NOT NULL
+  UNION ALL
+  SELECT 'job', 'Transcription failed: ' || COALESCE(error, 'Unknown error occurred')
+  FROM (SELECT DISTINCT * FROM status_polls) p WHERE status = 'error'),
+counted AS (SELECT origin, message, count(*) AS rows FROM messages GROUP BY origin, message)
+SELECT origin, message, rows, """ + _classified("message") + """
+FROM counted
+"""
+
+JOB_TURNAROUND_SQL = "WITH " + _JOB_OUTCOME_CTE + """,
+latest AS (
+  SELECT transcript_id, request_id,
+         row_number() OVER (PARTITION BY transcript_id ORDER BY submitted_at DESC, submission_id DESC) AS rn
+  FROM job_submissions WHERE transcript_id IS NOT NULL AND transcript_id <> '')
+SELECT o.transcript_id, l.request_id, o.outcome,
+       (epoch_us(o.start) - epoch_us(r.received_at)) / 1e6 AS queue_s,
+       (epoch_us(o.decided_at) - epoch_us(o.start)) / 1e6 AS run_s,
+       (epoch_us(o.decided_at) - epoch_us(r.received_at)) / 1e6 AS total_s
+FROM outcomes o JOIN latest l ON l.transcript_id = o.transcript_id AND l.rn = 1
+JOIN transcription_requests r ON r.request_id = l.request_id
+WHERE o.outcome IN ('completed', 'error')
+"""
+
+IGNORED_POLLS_SQL = "WITH " + _JOB_OUTCOME_CTE + """,
+counted AS (
+  SELECT o.transcript_id, o.outcome,
+         count(*) FILTER (WHERE p.polled_at >= o.start + INTERVAL 300 SECOND) AS after_bound,
+         count(*) FILTER (WHERE o.decided_at IS NOT NULL AND p.polled_at > o.decided_at
+                            AND p.polled_at < o.start + INTERVAL 300 SECOND) AS after_decision,
+         count(*) FILTER (WHERE p.polled_at < o.start) AS before_start,
+         count(*) FILTER (WHERE o.decided_at IS NOT NULL AND p.polled_at > o.decided_at
+                            AND p.status IN ('completed', 'error') AND p.status <> o.outcome) AS conflicting
+  FROM outcomes o JOIN (SELECT DISTINCT * FROM status_polls) p USING (transcript_id)
+  GROUP BY o.transcript_id, o.outcome)
+SELECT * FROM counted WHERE after_bound + after_decision + before_start + conflicting > 0
+"""
+
+ACTIVE_JOBS_HOURLY_SQL = """
+SELECT to_timestamp(floor(epoch(polled_at) / 3600) * 3600) AS hour,
+       count(*) AS polls, count(DISTINCT transcript_id) AS jobs
+FROM status_polls GROUP BY 1
+"""

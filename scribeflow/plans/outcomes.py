@@ -16,6 +16,7 @@ from ..operators import transcripts as T
 from ..operators.finalize import finalize
 from ..storage import fresh_dir
 from ..tables import Tables
+from . import jobs as _jobs_sql
 from .transcripts import envelopes
 
 # Client message when the vendor call refuses a payload holding a non-finite number.
@@ -317,3 +318,26 @@ def backfill_day(spark: SparkSession, data_dir: str, day: _dt.date | None = None
     if day is None:
         day = first_request_day(spark, data_dir)
     return backfill_day_to(spark, data_dir, day, fresh_dir(spark, "backfill"))
+
+
+# The per-request job result as plain SQL over the raw tables (DuckDB dialect).
+FINALIZE_JOBS_SQL = "WITH " + _jobs_sql._JOB_OUTCOME_CTE + """,
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY submitted_at DESC, submission_id DESC) AS rn
+  FROM job_submissions),
+msg AS (
+  SELECT l.request_id, NULLIF(l.transcript_id, '') AS transcript_id,
+         CASE WHEN l.submit_error IS NOT NULL THEN l.submit_error
+              WHEN l.transcript_id IS NULL OR l.transcript_id = '' THEN 'No transcript ID returned from AssemblyAI'
+              WHEN o.outcome = 'error' THEN 'Transcription failed: ' || COALESCE(o.error, 'Unknown error occurred')
+              WHEN o.outcome = 'timeout' THEN 'Transcription timeout after 300 seconds' END AS error_message
+  FROM latest l JOIN transcription_requests r USING (request_id)
+  LEFT JOIN outcomes o ON o.transcript_id = NULLIF(l.transcript_id, '')
+  WHERE l.rn = 1)
+SELECT request_id, transcript_id, error_message IS NULL AS ok,
+       CASE WHEN error_message IS NULL THEN 200 ELSE c.http_status END AS http_status,
+       CASE WHEN error_message IS NOT NULL THEN c.error_type END AS error_type,
+       CASE WHEN error_message IS NOT NULL THEN c.error_code END AS error_code,
+       error_message
+FROM msg, LATERAL (SELECT """ + _jobs_sql._classified("error_message") + """) c
+"""

@@ -397,3 +397,83 @@ def upload_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("empty_error").alias("empty_error"),
         )
     )
+
+
+# --------------------------------------------------------------------------------------
+# The same rules written as plain SQL over the raw tables (DuckDB dialect), used
+# to check the jobs above on real data.
+# --------------------------------------------------------------------------------------
+
+READ_REQUESTS_SQL = """
+SELECT request_id, received_at,
+       COALESCE(NULLIF(model, ''), 'whisper-1') AS model,
+       NULLIF(language, '') AS language,
+       NULLIF(prompt, '') AS prompt,
+       COALESCE(NULLIF(response_format, ''), 'json') AS response_format,
+       COALESCE(temperature, 0.0) AS temperature
+FROM transcription_requests
+"""
+
+AUTH_STATUS_SQL = """
+SELECT request_id,
+       CASE WHEN "authorization" IS NULL OR "authorization" = '' THEN 'missing_authorization'
+            WHEN "authorization" = 'Bearer ' THEN 'invalid_authorization'
+            ELSE 'ok' END AS status,
+       CASE WHEN "authorization" IS NULL OR "authorization" IN ('', 'Bearer ') THEN 401 END AS http_status
+FROM transcription_requests
+"""
+
+AUDIO_URL_CHECK_SQL = """
+SELECT request_id, audio_url,
+       (starts_with(audio_url, 'http://') OR starts_with(audio_url, 'https://'))
+       AND (contains(lower(audio_url), '.wav') OR contains(lower(audio_url), '.mp3')
+            OR contains(lower(audio_url), '.m4a') OR contains(lower(audio_url), '.flac')
+            OR contains(lower(audio_url), '.ogg') OR contains(lower(audio_url), '.aac')
+            OR contains(lower(audio_url), '.wma') OR contains(lower(audio_url), 'audio')) AS valid
+FROM transcription_requests
+WHERE audio_url IS NOT NULL
+"""
+
+MODEL_CHECK_SQL = """
+WITH m AS (SELECT request_id, COALESCE(NULLIF(model, ''), 'whisper-1') AS model_used
+           FROM transcription_requests)
+SELECT request_id, model_used,
+       CASE WHEN lower(model_used) IN ('best', 'slam-1', 'universal') THEN lower(model_used) END AS speech_model,
+       lower(model_used) NOT IN ('best', 'slam-1', 'universal') AS invalid
+FROM m
+"""
+
+LANGUAGE_CODE_SQL = """
+SELECT request_id, lower(NULLIF(language, '')) AS language_code FROM transcription_requests
+"""
+
+IGNORED_PARAMS_SQL = """
+SELECT request_id,
+       COALESCE(temperature, 0.0) <> 0.0 AS temperature_ignored,
+       COALESCE(response_format <> '' AND response_format NOT IN ('text', 'json'), false) AS format_passthrough
+FROM transcription_requests
+"""
+
+ISO_UTC_SQL = """
+SELECT request_id,
+       strftime(timezone('UTC', received_at), '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN epoch_us(received_at) % 1000000 = 0 THEN ''
+               ELSE '.' || lpad(CAST(epoch_us(received_at) % 1000000 AS VARCHAR), 6, '0') END
+       || 'Z' AS iso
+FROM transcription_requests
+"""
+
+UPLOAD_SUMMARY_SQL = """
+WITH u AS (
+  SELECT *, CAST(timezone('UTC', finished_at) AS DATE) AS day,
+         count(*) OVER (PARTITION BY request_id) AS request_attempts
+  FROM audio_uploads)
+SELECT day,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE upload_url IS NULL OR upload_url = '') AS failed,
+       count(DISTINCT request_id) FILTER (WHERE request_attempts > 1) AS retried_requests,
+       sum(size_bytes) AS bytes,
+       count(*) FILTER (WHERE (upload_url IS NULL OR upload_url = '')
+                          AND (upload_error IS NULL OR upload_error = '')) AS empty_error
+FROM u GROUP BY day
+"""
