@@ -477,3 +477,18 @@ SELECT day,
                           AND (upload_error IS NULL OR upload_error = '')) AS empty_error
 FROM u GROUP BY day
 """
+
+
+def config_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vendor options clients set through JSON-object prompts.
+
+    Per configuration key: how many valid requests set it, how many of those
+    set it to JSON null (which deletes a gateway default), and whether the key
+    is one the vendor request types (the others pass through as extras).
+    """
+    df = _passing(spark, data_dir).where(F.col("kind") == "object")
+    entries = df.select("request_id", F.explode(F.col("cfg")).alias("key", "value"))
+    return entries.groupBy("key").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.is_variant_null(F.col("value"))).alias("set_to_null"),
+    ).select("key", F.col("key").isin(ops.TYPED_KEYS).alias("typed"), "requests", "set_to_null")
