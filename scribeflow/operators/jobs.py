@@ -10,7 +10,8 @@ Skew: one job may hold a large share of all polls (a job that never finishes
 keeps being polled). Aggregations use partial (map-side) aggregation, so that
 job's rows are reduced before any shuffle; the terminal-state rule first keeps
 only terminal polls, which a never-finishing job does not have; joins of the
-full poll log against per-job rows rely on adaptive skew-join splitting.
+full poll log against per-job rows send hot jobs through a bounded broadcast
+join (:mod:`scribeflow.operators.skew`).
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timefmt import seconds_between
 from .attempts import job_starts
+from .skew import hot_keys, join_per_key
 
 # Poll statuses: terminal ones decide a job, continuing ones keep it polled.
 TERMINAL_STATUSES = ["completed", "error"]
@@ -60,24 +62,19 @@ def decide(starts: DataFrame, polls: DataFrame) -> DataFrame:
     """Terminal state per job from its start and the poll log.
 
     Columns: transcript_id, start, request_id, outcome, decided_at, error.
-    Ties at the same instant resolve to 'error'.
+    Ties at the same instant resolve to 'error'. Terminal polls are joined to
+    their job's start (hot jobs by broadcast), reduced to the earliest candidate
+    per job with partial aggregation, and only then joined back to every job.
     """
     terminal = polls.where(is_terminal_poll()).select("transcript_id", "polled_at", "status", "error")
     in_window = (F.col("polled_at") >= F.col("start")) & (F.col("polled_at") < bound_of(F.col("start")))
-    joined = starts.join(
-        terminal.withColumnRenamed("transcript_id", "_tid"),
-        (F.col("transcript_id") == F.col("_tid")) & in_window,
-        "left",
-    )
+    cands = join_per_key(terminal, starts.select("transcript_id", "start"), "transcript_id").where(in_window)
     rank = F.when(F.col("status") == "error", F.lit(0)).otherwise(F.lit(1))
-    first = F.min(
-        F.when(
-            F.col("polled_at").isNotNull(),
-            F.struct(F.col("polled_at"), rank.alias("rank"), F.col("status"), F.col("error")),
-        )
+    first = cands.groupBy("transcript_id").agg(
+        F.min(F.struct(F.col("polled_at"), rank.alias("rank"), F.col("status"), F.col("error"))).alias("d")
     )
-    agg = joined.groupBy("transcript_id", "start", "request_id").agg(first.alias("d"))
-    return agg.select(
+    joined = starts.join(first, "transcript_id", "left")
+    return joined.select(
         "transcript_id",
         "start",
         "request_id",
@@ -112,8 +109,11 @@ def poll_stats(polls: DataFrame) -> DataFrame:
 
 def ignored_polls(outcomes: DataFrame, polls: DataFrame) -> DataFrame:
     """Distinct poll rows a job never gets to see, per decided or timed-out job."""
-    df = distinct_polls(polls).join(
-        outcomes.select("transcript_id", "start", "outcome", "decided_at"), "transcript_id"
+    df = join_per_key(
+        distinct_polls(polls),
+        outcomes.select("transcript_id", "start", "outcome", "decided_at"),
+        "transcript_id",
+        hot=hot_keys(polls, "transcript_id"),
     )
     bound = bound_of(F.col("start"))
     decided = F.col("decided_at").isNotNull()
@@ -137,8 +137,12 @@ def ignored_polls(outcomes: DataFrame, polls: DataFrame) -> DataFrame:
 
 def stuck_jobs(outcomes: DataFrame, polls: DataFrame) -> DataFrame:
     """Timed-out jobs polled past their bound, and polled ids never submitted."""
-    df = distinct_polls(polls).join(
-        outcomes.select("transcript_id", "start", "outcome"), "transcript_id", "left"
+    df = join_per_key(
+        distinct_polls(polls),
+        outcomes.select("transcript_id", "start", "outcome"),
+        "transcript_id",
+        "left",
+        hot=hot_keys(polls, "transcript_id"),
     )
     unsubmitted = F.col("outcome").isNull()
     after_bound = (F.col("outcome") == "timeout") & (F.col("polled_at") >= bound_of(F.col("start")))

@@ -9,6 +9,7 @@ from ..functions import errors as E
 from ..functions.text import nullif_empty
 from ..functions.timefmt import seconds_between, utc_date, utc_hour
 from ..operators import jobs as J
+from ..operators.skew import hot_keys, join_per_key
 from ..operators.attempts import job_starts, latest_submission as latest_submission_op
 from ..tables import Tables
 
@@ -42,7 +43,7 @@ def read_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct poll rows with the job's latest submission time and offsets."""
     t = Tables(spark, data_dir)
     starts = job_starts(t.submissions).select("transcript_id", F.col("start").alias("submitted_at"))
-    df = J.distinct_polls(t.polls).join(starts, "transcript_id", "left")
+    df = join_per_key(J.distinct_polls(t.polls), starts, "transcript_id", "left", hot=hot_keys(t.polls, "transcript_id"))
     return df.select(
         "transcript_id",
         "polled_at",
