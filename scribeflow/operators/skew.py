@@ -22,11 +22,12 @@ HOT_SHARE = 0.01
 def hot_keys(events: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     """Keys holding more than ``share`` of all rows of ``events`` (at most 1/share keys).
 
-    The total is one scalar count (answered from file footers for a plain scan).
+    Per-key counts use partial aggregation; the total is a scalar subquery over
+    those counts, evaluated inside the same plan.
     """
-    total = events.count()
-    limit = max(1, int(total * share))
-    return events.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > limit).select(key)
+    counts = events.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") > F.greatest(total * F.lit(share), F.lit(1))).select(key)
 
 
 def join_per_key(
