@@ -46,3 +46,24 @@ def join_per_key(
     hot_part = flagged.where(F.col("_hot")).drop("_hot").join(hot_rows, key, how)
     cold_part = flagged.where(F.col("_hot").isNull()).drop("_hot").join(per_key, key, how)
     return hot_part.unionByName(cold_part)
+
+
+def left_join_skipping_nulls(left: DataFrame, rights: list[DataFrame], key: str) -> DataFrame:
+    """``left`` left-joined to each of ``rights`` (one row per key each) on ``key``;
+    rows whose key is NULL bypass the joins and get NULL right-side columns.
+
+    A NULL key matches nothing, yet a shuffle join hashes every NULL key to the
+    same partition: when many rows lack the key (a vendor outage failing a third
+    of all submits) one task would receive them all. The two halves read the
+    same upstream shuffle output, which Spark reuses, and the keyed half joins
+    every right side on one partitioning by ``key``. Pass all right sides at
+    once: splitting the result of an earlier split again would plan its keyed
+    half twice.
+    """
+    keyed = left.where(F.col(key).isNotNull())
+    unkeyed = left.where(F.col(key).isNull())
+    for right in rights:
+        keyed = keyed.join(right, key, "left")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields if f.name != key]
+        unkeyed = unkeyed.select("*", *missing)
+    return keyed.unionByName(unkeyed)

@@ -89,7 +89,13 @@ def language_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per request: stage, status, error and client body (before writing)."""
+    """One row per request: stage, status, error and client body (before writing).
+
+    The job side is finished first: each submitted request's job result meets
+    its transcript envelope on transcript_id (requests without a job id skip
+    that join), and the client body is rendered there, so only the final body
+    text travels in the shuffle on request_id that meets the validation result.
+    """
     t = Tables(spark, data_dir)
     prep = ops.prepare(t.requests, t.uploads)
     rejected_msg = (
@@ -108,50 +114,47 @@ def _request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         R.output_format(F.col("response_format")).alias("format"),
     )
-    fin = finalize(t.requests, t.submissions, t.polls).select(
-        "request_id", "transcript_id", "ok", F.col("http_status").alias("f_status"),
+    env = envelopes(spark, data_dir).select(
+        "transcript_id", "failed", "text", "task", "language", "duration", "source", "items"
+    )
+    job = finalize(t.requests, t.submissions, t.polls, env).select(
+        "request_id", "ok", "response_format", F.col("http_status").alias("f_status"),
         F.col("error_type").alias("f_type"), F.col("error_code").alias("f_code"), F.col("error_message").alias("f_msg"),
+        "failed", "text", "task", "language", "duration", "source", "items",
     )
-    env = envelopes(spark, data_dir).drop("fetched_at", "body")
-    df = prep.join(fin, "request_id", "left").join(env, "transcript_id", "left")
-    stage = (
-        F.when(F.col("p_status").isNotNull(), F.lit("rejected"))
-        .when(F.col("ok").isNull(), F.lit("pending"))
-        .when(~F.col("ok"), F.lit("failed"))
+    j_stage = (
+        F.when(~F.col("ok"), F.lit("failed"))
         .when(F.col("failed").isNull(), F.lit("pending"))
         .when(F.col("failed"), F.lit("broken"))
         .otherwise(F.lit("done"))
     )
-    df = df.select("*", stage.alias("stage"))
-    s = F.col("stage")
+    job = job.select("*", j_stage.alias("j_stage"))
+    s = F.col("j_stage")
     broken_body = E.error_body(F.lit(E.MSG_INTERNAL), F.lit(E.INTERNAL_ERROR_TYPE), F.lit(None).cast("string"))
-    status = (
-        F.when(s == "rejected", F.col("p_status"))
-        .when(s == "failed", F.col("f_status"))
-        .when(s == "broken", F.lit(500))
-        .when(s == "done", F.lit(200))
-    )
-    etype = (
-        F.when(s == "rejected", F.col("p_type"))
-        .when(s == "failed", F.col("f_type"))
-        .when(s == "broken", F.lit(E.INTERNAL_ERROR_TYPE))
-    )
-    code = F.when(s == "rejected", F.col("p_code")).when(s == "failed", F.col("f_code"))
-    body = (
-        F.when(s == "rejected", F.col("p_body"))
-        .when(s == "failed", E.error_body(F.col("f_msg"), F.col("f_type"), F.col("f_code")))
+    job = job.select(
+        "request_id",
+        "j_stage",
+        F.when(s == "failed", F.col("f_status")).when(s == "broken", F.lit(500)).when(s == "done", F.lit(200))
+        .alias("j_status"),
+        F.when(s == "failed", F.col("f_type")).when(s == "broken", F.lit(E.INTERNAL_ERROR_TYPE)).alias("j_type"),
+        F.when(s == "failed", F.col("f_code")).alias("j_code"),
+        F.when(s == "failed", E.error_body(F.col("f_msg"), F.col("f_type"), F.col("f_code")))
         .when(s == "broken", broken_body)
-        .when(s == "done", T.response_body(F.col("format")))
+        .when(s == "done", T.response_body(R.output_format(F.col("response_format"))))
+        .alias("j_body"),
     )
+    df = prep.join(job, "request_id", "left")
+    rejected = F.col("p_status").isNotNull()
+    stage = F.when(rejected, F.lit("rejected")).otherwise(F.coalesce(F.col("j_stage"), F.lit("pending")))
     return df.select(
         "request_id",
         "received_at",
         "format",
-        "stage",
-        status.alias("http_status"),
-        etype.alias("error_type"),
-        code.cast("string").alias("error_code"),
-        body.alias("body"),
+        stage.alias("stage"),
+        F.when(rejected, F.col("p_status")).otherwise(F.col("j_status")).alias("http_status"),
+        F.when(rejected, F.col("p_type")).otherwise(F.col("j_type")).alias("error_type"),
+        F.when(rejected, F.col("p_code")).otherwise(F.col("j_code")).cast("string").alias("error_code"),
+        F.when(rejected, F.col("p_body")).otherwise(F.col("j_body")).alias("body"),
     )
 
 
