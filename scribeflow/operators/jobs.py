@@ -11,7 +11,7 @@ keeps being polled). Aggregations use partial (map-side) aggregation, so that
 job's rows are reduced before any shuffle; the terminal-state rule first keeps
 only terminal polls, which a never-finishing job does not have; joins of the
 full poll log against per-job rows send hot jobs through a bounded broadcast
-join (:mod:`scribeflow.operators.skew`).
+join that splits them into pieces (:mod:`scribeflow.operators.skew`).
 """
 
 from __future__ import annotations

@@ -1,14 +1,20 @@
 """Joins of a large per-event log to a per-key table that stay balanced when a
-few keys hold a large share of the events.
+few keys hold a large share of the events, and left joins on keys that are
+often NULL.
 
 A job that is polled forever can hold a third of all poll rows. A plain
-sort-merge join sends all of that key's rows to one task, and a following
-aggregation on the same key keeps them there. Instead the hot keys are found
-first (a per-key count with map-side partial aggregation) and their events are
-joined by broadcasting the per-key rows of those keys only; the rest uses the
-ordinary shuffle join. The broadcast is bounded by construction: a key is hot
-only when it holds more than ``share`` of all events, so there are at most
-``1 / share`` hot keys.
+sort-merge join sends all of that key's rows to one task. Instead the hot keys
+are found first (a per-key count with map-side partial aggregation, reading the
+key column only) and each is split into as many pieces as it holds average
+partitions' worth of rows: its events get a piece number from a hash of the
+whole row, and its per-key row is repeated once per piece. One sort-merge join
+on (key, piece) then spreads the hot key over many tasks while every other key
+joins as usual with piece 0. The repetition is bounded by construction: a key
+is hot only when it holds more than ``share`` of all events, so there are at
+most ``1 / share`` hot keys, and the pieces of all of them add up to at most
+the number of shuffle partitions. The piece number is a hash of the row's
+values, not a random draw, so a recomputed task after an executor loss sends
+every row to the same place again.
 """
 
 from __future__ import annotations
@@ -20,14 +26,19 @@ HOT_SHARE = 0.01
 
 
 def hot_keys(events: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding more than ``share`` of all rows of ``events`` (at most 1/share keys).
+    """Keys holding more than ``share`` of all rows of ``events`` (at most 1/share
+    keys), with ``_pieces``: how many average shuffle partitions' worth of rows
+    the key holds (at least 1).
 
     Per-key counts use partial aggregation; the total is a scalar subquery over
     those counts, evaluated inside the same plan.
     """
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = events.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
-    return counts.where(F.col("_n") > F.greatest(total * F.lit(share), F.lit(1))).select(key)
+    per_piece = F.greatest(total / F.lit(parts), F.lit(1))
+    pieces = F.greatest(F.ceil(F.col("_n") / per_piece), F.lit(1)).cast("int")
+    return counts.where(F.col("_n") > F.greatest(total * F.lit(share), F.lit(1))).select(key, pieces.alias("_pieces"))
 
 
 def join_per_key(
@@ -38,14 +49,23 @@ def join_per_key(
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """``events`` joined to ``per_key`` (one row per key) on ``key``, ``how`` being
-    'inner' or 'left' (keep every event). Hot keys go through a broadcast join."""
+    'inner' or 'left' (keep every event), with hot keys split into pieces.
+
+    ``hot`` is :func:`hot_keys` of the events (or of a superset of them); both
+    sides meet it in a broadcast join of at most ``1 / share`` rows.
+    """
     if hot is None:
         hot = hot_keys(events, key)
-    flagged = events.join(F.broadcast(hot.select(key, F.lit(True).alias("_hot"))), key, "left")
-    hot_rows = F.broadcast(per_key.join(F.broadcast(hot), key))
-    hot_part = flagged.where(F.col("_hot")).drop("_hot").join(hot_rows, key, how)
-    cold_part = flagged.where(F.col("_hot").isNull()).drop("_hot").join(per_key, key, how)
-    return hot_part.unionByName(cold_part)
+    hot = F.broadcast(hot.select(key, "_pieces"))
+    piece = F.when(
+        F.col("_pieces").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.col("_pieces"))
+    ).otherwise(F.lit(0))
+    ev = events.join(hot, key, "left").select(*events.columns, piece.cast("int").alias("_piece"))
+    repeats = F.when(F.col("_pieces").isNotNull(), F.sequence(F.lit(0), F.col("_pieces") - 1)).otherwise(
+        F.array(F.lit(0))
+    )
+    pk = per_key.join(hot, key, "left").select(*per_key.columns, F.explode(repeats).alias("_piece"))
+    return ev.join(pk, [key, "_piece"], how).drop("_piece")
 
 
 def left_join_skipping_nulls(left: DataFrame, rights: list[DataFrame], key: str) -> DataFrame:
