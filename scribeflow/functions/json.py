@@ -10,7 +10,8 @@ Spark's ``try_parse_json`` ignores trailing data, so a text is checked twice,
 wrapped as ``[t]`` (must be an array of exactly one value) and as
 ``{"k":t}`` (must parse). The two wrappers together reject trailing data in
 every form: ``1],[2`` passes the first and fails the second, ``1},{"k":2`` the
-reverse. That native test agrees with ``json.loads`` except on non-finite
+reverse. The value itself is the array's only element, so a text is parsed
+twice, not three times. That native test agrees with ``json.loads`` except on non-finite
 numbers, repeated keys and numbers too large for a VARIANT decimal. Only texts
 that fail the native test *and* could be one of those cases go to a small
 Arrow-batched pandas UDF around ``json.loads``; every other row gets a NULL
@@ -93,9 +94,10 @@ def _python_json(texts: pd.Series) -> pd.DataFrame:
 def native_strict_variant(text: Column) -> Column:
     """VARIANT of ``text`` when Spark alone proves it is one strict JSON value."""
     as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one_value = F.array_size(as_array.try_cast("array<variant>")) == F.lit(1)
+    first = F.try_variant_get(as_array, "$[0]", "variant")
+    one_value = first.isNotNull() & F.try_variant_get(as_array, "$[1]", "variant").isNull()
     as_member = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    return F.when(one_value & as_member.isNotNull(), F.try_parse_json(text))
+    return F.when(one_value & as_member.isNotNull(), first)
 
 
 def strict_json(text: Column) -> Column:

@@ -10,8 +10,8 @@ Skew: one job may hold a large share of all polls (a job that never finishes
 keeps being polled). Aggregations use partial (map-side) aggregation, so that
 job's rows are reduced before any shuffle; the terminal-state rule first keeps
 only terminal polls, which a never-finishing job does not have; joins of the
-full poll log against per-job rows send hot jobs through a bounded broadcast
-join that splits them into pieces (:mod:`scribeflow.operators.skew`).
+full poll log against per-job rows split hot jobs into hash-salted pieces
+(:mod:`scribeflow.operators.skew`).
 """
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def decide(starts: DataFrame, polls: DataFrame) -> DataFrame:
 
     Columns: transcript_id, start, request_id, outcome, decided_at, error.
     Ties at the same instant resolve to 'error'. Terminal polls are joined to
-    their job's start (hot jobs by broadcast), reduced to the earliest candidate
+    their job's start (hot jobs split into pieces), reduced to the earliest candidate
     per job with partial aggregation, and only then joined back to every job.
     """
     terminal = polls.where(is_terminal_poll()).select("transcript_id", "polled_at", "status", "error")
