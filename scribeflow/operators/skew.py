@@ -25,6 +25,15 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count, or its default parallelism when the
+    setting is not a number."""
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+    if value.isdigit():
+        return max(int(value), 1)
+    return max(df.sparkSession.sparkContext.defaultParallelism, 1)
+
+
 def hot_keys(events: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     """Keys holding more than ``share`` of all rows of ``events`` (at most 1/share
     keys), with ``_pieces``: how many average shuffle partitions' worth of rows
@@ -33,7 +42,7 @@ def hot_keys(events: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame
     Per-key counts use partial aggregation; the total is a scalar subquery over
     those counts, evaluated inside the same plan.
     """
-    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = _shuffle_partitions(events)
     counts = events.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
     per_piece = F.greatest(total / F.lit(parts), F.lit(1))

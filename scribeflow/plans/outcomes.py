@@ -344,3 +344,67 @@ SELECT request_id, transcript_id, error_message IS NULL AS ok,
        error_message
 FROM msg, LATERAL (SELECT """ + _jobs_sql._classified("error_message") + """) c
 """
+
+
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether retrying an upload or a submit changed what a request got.
+
+    One row per request and kind ('upload' or 'submit') with more than one
+    attempt of that kind: the number of attempts, whether the first attempt
+    (earliest time, then lowest id) and the deciding last attempt (latest time,
+    then highest id) succeeded, and ``changed`` when they differ. An upload
+    succeeds when it returned a non-empty vendor URL; a submit when it raised no
+    error and returned a non-empty job id. Each log is reduced per request with
+    partial aggregation (``min_by`` / ``max_by`` are algebraic), so a request
+    retried without end still costs one row per map task.
+    """
+    t = Tables(spark, data_dir)
+    upload_ok = F.coalesce(F.col("upload_url") != F.lit(""), F.lit(False))
+    submit_ok = F.col("submit_error").isNull() & F.coalesce(F.col("transcript_id") != F.lit(""), F.lit(False))
+
+    def attempts(df: DataFrame, kind: str, ok, at: str, ident: str) -> DataFrame:
+        order = F.struct(F.col(at), F.col(ident))
+        return (
+            df.groupBy("request_id")
+            .agg(
+                F.count(F.lit(1)).alias("attempts"),
+                F.min_by(ok, order).alias("first_ok"),
+                F.max_by(ok, order).alias("last_ok"),
+            )
+            .where(F.col("attempts") > 1)
+            .select(
+                "request_id",
+                F.lit(kind).alias("kind"),
+                "attempts",
+                "first_ok",
+                "last_ok",
+                (F.col("first_ok") != F.col("last_ok")).alias("changed"),
+            )
+        )
+
+    return attempts(t.uploads, "upload", upload_ok, "finished_at", "upload_id").unionByName(
+        attempts(t.submissions, "submit", submit_ok, "submitted_at", "submission_id")
+    )
+
+
+# Retried uploads and submits as plain SQL over the raw tables (DuckDB dialect).
+RETRY_OUTCOMES_SQL = """
+WITH tries AS (
+  SELECT request_id, 'upload' AS kind, COALESCE(upload_url <> '', false) AS ok,
+         row_number() OVER (PARTITION BY request_id ORDER BY finished_at, upload_id) AS first_rn,
+         row_number() OVER (PARTITION BY request_id ORDER BY finished_at DESC, upload_id DESC) AS last_rn,
+         count(*) OVER (PARTITION BY request_id) AS attempts
+  FROM audio_uploads
+  UNION ALL
+  SELECT request_id, 'submit', submit_error IS NULL AND COALESCE(transcript_id <> '', false),
+         row_number() OVER (PARTITION BY request_id ORDER BY submitted_at, submission_id),
+         row_number() OVER (PARTITION BY request_id ORDER BY submitted_at DESC, submission_id DESC),
+         count(*) OVER (PARTITION BY request_id)
+  FROM job_submissions),
+ends AS (
+  SELECT request_id, kind, attempts,
+         bool_or(ok) FILTER (WHERE first_rn = 1) AS first_ok,
+         bool_or(ok) FILTER (WHERE last_rn = 1) AS last_ok
+  FROM tries WHERE attempts > 1 GROUP BY request_id, kind, attempts)
+SELECT request_id, kind, attempts, first_ok, last_ok, first_ok <> last_ok AS changed FROM ends
+"""

@@ -492,3 +492,29 @@ def config_key_usage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.is_variant_null(F.col("value"))).alias("set_to_null"),
     ).select("key", F.col("key").isin(ops.TYPED_KEYS).alias("typed"), "requests", "set_to_null")
+
+
+def payload_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large the vendor payloads grow, per UTC day of request arrival.
+
+    Over requests that end with a payload: how many there are, the payload's
+    UTF-8 size in bytes (exact mean and maximum, approximate median and 99th
+    percentile from a bounded sketch per day), and the length of the word-boost
+    list (maximum, and how many payloads carry one at all). Large prompts turn
+    into long boost lists, so this shows clients drifting toward the vendor's
+    request limits before calls start failing. One partial aggregation per day.
+    """
+    from ..functions.timefmt import utc_date
+
+    df = _prepared(spark, data_dir).where(F.col("payload").isNotNull())
+    size = F.octet_length(F.col("payload"))
+    boost = F.size(F.col("p_word_boost"))
+    return df.groupBy(utc_date(F.col("received_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("payloads"),
+        F.avg(size).alias("mean_bytes"),
+        F.percentile_approx(size, 0.5, 10000).alias("p50_bytes"),
+        F.percentile_approx(size, 0.99, 10000).alias("p99_bytes"),
+        F.max(size).alias("max_bytes"),
+        F.count_if(F.col("p_word_boost").isNotNull()).alias("with_boost"),
+        F.coalesce(F.max(F.when(F.col("p_word_boost").isNotNull(), boost)), F.lit(0)).alias("max_boost_words"),
+    )

@@ -88,3 +88,28 @@ def test_request_outcomes(spark, name):
             assert json.loads(g.body) == body, rid
     if name == "sf0.01":
         assert stages == {"rejected", "pending", "failed", "broken", "done"}
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_retry_outcomes(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    want = {}
+    for kind, table, at, ident, ok in (
+        ("upload", "audio_uploads", "finished_at", "upload_id", lambda u: bool(u["upload_url"])),
+        ("submit", "job_submissions", "submitted_at", "submission_id",
+         lambda s: s["submit_error"] is None and bool(s["transcript_id"])),
+    ):
+        tries = {}
+        for row in _rows(folder, table):
+            tries.setdefault(row["request_id"], []).append(row)
+        for rid, rows in tries.items():
+            if len(rows) < 2:
+                continue
+            rows.sort(key=lambda x: (x[at], x[ident]))
+            first, last = ok(rows[0]), ok(rows[-1])
+            want[(rid, kind)] = (len(rows), first, last, first != last)
+    got = {(r.request_id, r.kind): (r.attempts, r.first_ok, r.last_ok, r.changed)
+           for r in O.retry_outcomes(spark, folder).collect()}
+    assert got == want
+    if name == "sf0.01":
+        assert any(v[3] for v in want.values())

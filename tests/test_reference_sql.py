@@ -37,6 +37,7 @@ CASES = {
     "ignored_polls": (J.ignored_polls, J.IGNORED_POLLS_SQL),
     "active_jobs_hourly": (J.active_jobs_hourly, J.ACTIVE_JOBS_HOURLY_SQL),
     "finalize_jobs": (O.finalize_jobs, O.FINALIZE_JOBS_SQL),
+    "retry_outcomes": (O.retry_outcomes, O.RETRY_OUTCOMES_SQL),
 }
 
 

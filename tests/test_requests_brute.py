@@ -1,5 +1,6 @@
 """Request rules on the real tables, checked row by row against the brute-force model."""
 
+import datetime as dt
 import json
 import os
 
@@ -97,3 +98,29 @@ def test_merge_and_payload(spark, case):
             assert merged[rid]["overrides"] == over, r
         else:
             assert rid not in merged
+
+
+def test_payload_size_audit(spark, case):
+    folder, reqs, ups = case
+    prepared = _by_id(Q.prepare_requests(spark, folder))
+    per_day = {}
+    for r in reqs:
+        payload = brute.prepare(r, ups.get(r["request_id"]))[3]
+        if payload is None:
+            continue
+        day = r["received_at"].astimezone(dt.timezone.utc).date()
+        size = len(prepared[r["request_id"]]["payload"].encode("utf-8"))
+        boost = payload.get("word_boost")
+        per_day.setdefault(day, []).append((size, None if boost is None else len(boost)))
+    got = {row.day: row for row in Q.payload_size_audit(spark, folder).collect()}
+    assert got.keys() == per_day.keys()
+    for day, items in per_day.items():
+        g = got[day]
+        sizes = sorted(s for s, _ in items)
+        boosts = [b for _, b in items if b is not None]
+        assert g.payloads == len(items)
+        assert g.max_bytes == sizes[-1] and g.mean_bytes == pytest.approx(sum(sizes) / len(sizes))
+        assert g.with_boost == len(boosts) and g.max_boost_words == max(boosts, default=0)
+        for p, q in ((0.5, g.p50_bytes), (0.99, g.p99_bytes)):
+            assert q in sizes
+            assert sum(s < q for s in sizes) <= p * len(sizes) <= sum(s <= q for s in sizes)
