@@ -348,3 +348,17 @@ SELECT to_timestamp(floor(epoch(polled_at) / 3600) * 3600) AS hour,
        count(*) AS polls, count(DISTINCT transcript_id) AS jobs
 FROM status_polls GROUP BY 1
 """
+
+STUCK_JOBS_SQL = "WITH " + _JOB_OUTCOME_CTE + """,
+counted AS (
+  SELECT p.transcript_id, o.transcript_id IS NOT NULL AS submitted, p.polled_at, p.status
+  FROM (SELECT DISTINCT * FROM status_polls) p LEFT JOIN outcomes o ON o.transcript_id = p.transcript_id
+  WHERE o.transcript_id IS NULL OR (o.outcome = 'timeout' AND p.polled_at >= o.start + INTERVAL 300 SECOND)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY transcript_id ORDER BY polled_at DESC, status DESC NULLS LAST) AS rn
+  FROM counted)
+SELECT transcript_id, bool_or(submitted) AS submitted, count(*) AS polls_after,
+       max(CASE WHEN rn = 1 THEN status END) AS last_status,
+       (epoch_us(max(polled_at)) - epoch_us(min(polled_at))) / 1e6 AS span_s
+FROM ranked GROUP BY transcript_id
+"""

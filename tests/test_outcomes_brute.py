@@ -113,3 +113,60 @@ def test_retry_outcomes(spark, name):
     assert got == want
     if name == "sf0.01":
         assert any(v[3] for v in want.values())
+
+
+def _model(folder):
+    reqs = _rows(folder, "transcription_requests")
+    ups = _latest_upload_urls(folder)
+    fin = brute.finalize(reqs, _rows(folder, "job_submissions"), _rows(folder, "status_polls"))
+    bodies = brute.latest_completed(_rows(folder, "transcript_responses"))
+    return reqs, ups, fin, bodies
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_daily_outcomes(spark, name):
+    import datetime as dt
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    reqs, ups, fin, _bodies = _model(folder)
+    want = {}
+    for r in reqs:
+        day = r["received_at"].astimezone(dt.timezone.utc).date()
+        c = want.setdefault(day, [0, 0, 0, 0, 0])
+        c[0] += 1
+        c[1] += brute.validate(r, ups.get(r["request_id"]))[0] is not None
+        f = fin.get(r["request_id"])
+        if f is not None:
+            ok, msg = f[1], f[5]
+            c[2] += ok
+            c[3] += (not ok) and msg != "Transcription timeout after 300 seconds"
+            c[4] += (not ok) and msg == "Transcription timeout after 300 seconds"
+    got = {
+        r.day: [r.requests, r.rejected, r.completed, r.failed, r.timed_out]
+        for r in O.daily_outcomes(spark, folder).collect()
+    }
+    assert got == want
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_internal_errors(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    reqs, ups, fin, bodies = _model(folder)
+    want = {}
+    for r in reqs:
+        rid = r["request_id"]
+        up = ups.get(rid)
+        status = brute.validate(r, up)[0]
+        prep = brute.prepare(r, up)
+        f = fin.get(rid)
+        if status == 500:
+            want[rid] = "prompt"
+        elif status is None and prep[0] == 500 and prep[2] is None:
+            want[rid] = "payload"
+        elif f is not None and f[1] and f[0] in bodies and brute.envelope(bodies[f[0]])[4]:
+            want[rid] = "response"
+    rows = O.internal_errors(spark, folder).collect()
+    assert {r.request_id: r.stage for r in rows} == want
+    assert all((r.http_status, r.error_type, r.message) == (500, "api_error", "Internal server error") for r in rows)
+    if name == "sf0.01":
+        assert {"prompt", "response"} <= set(want.values())

@@ -35,6 +35,7 @@ CASES = {
     "classify_error": (J.classify_error, J.CLASSIFY_ERROR_SQL),
     "job_turnaround": (J.job_turnaround, J.JOB_TURNAROUND_SQL),
     "ignored_polls": (J.ignored_polls, J.IGNORED_POLLS_SQL),
+    "stuck_jobs": (J.stuck_jobs, J.STUCK_JOBS_SQL),
     "active_jobs_hourly": (J.active_jobs_hourly, J.ACTIVE_JOBS_HOURLY_SQL),
     "finalize_jobs": (O.finalize_jobs, O.FINALIZE_JOBS_SQL),
     "retry_outcomes": (O.retry_outcomes, O.RETRY_OUTCOMES_SQL),
