@@ -170,3 +170,52 @@ def test_internal_errors(spark, name):
     assert all((r.http_status, r.error_type, r.message) == (500, "api_error", "Internal server error") for r in rows)
     if name == "sf0.01":
         assert {"prompt", "response"} <= set(want.values())
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_error_codes_daily(spark, name):
+    import datetime as dt
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    day_of = {
+        r["request_id"]: r["received_at"].astimezone(dt.timezone.utc).date()
+        for r in _rows(folder, "transcription_requests")
+    }
+    counts, per_day = {}, {}
+    for rid, (stage, status, _etype, code, _body) in _expected(folder).items():
+        key = (day_of[rid], stage, status, code)
+        counts[key] = counts.get(key, 0) + 1
+        per_day[day_of[rid]] = per_day.get(day_of[rid], 0) + 1
+    got = {
+        (r.day, r.stage, r.http_status, r.error_code): (r.requests, r.share_of_day)
+        for r in O.error_codes_daily(spark, folder).collect()
+    }
+    assert got.keys() == counts.keys()
+    for k, n in counts.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(n / per_day[k[0]]), k
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_reconcile_ids(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    reqs = _rows(folder, "transcription_requests")
+    subs = _rows(folder, "job_submissions")
+    ups = _latest_upload_urls(folder)
+    req_ids = {r["request_id"] for r in reqs}
+    sub_tids = {s["transcript_id"] for s in subs if s["transcript_id"]}
+    submitted = {s["request_id"] for s in subs}
+    want = {}
+    for s in subs:
+        if s["request_id"] not in req_ids:
+            key = ("submission_without_request", str(s["request_id"]))
+            want[key] = want.get(key, 0) + 1
+    for kind, table in (("poll_without_submission", "status_polls"), ("response_without_submission", "transcript_responses")):
+        for row in _rows(folder, table):
+            if row["transcript_id"] not in sub_tids:
+                key = (kind, row["transcript_id"])
+                want[key] = want.get(key, 0) + 1
+    for r in reqs:
+        if brute.validate(r, ups.get(r["request_id"]))[0] is None and r["request_id"] not in submitted:
+            want[("accepted_not_submitted", str(r["request_id"]))] = 1
+    got = {(r.kind, r.ref): r.rows for r in O.reconcile_ids(spark, folder).collect()}
+    assert got == want

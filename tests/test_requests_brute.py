@@ -124,3 +124,19 @@ def test_payload_size_audit(spark, case):
         for p, q in ((0.5, g.p50_bytes), (0.99, g.p99_bytes)):
             assert q in sizes
             assert sum(s < q for s in sizes) <= p * len(sizes) <= sum(s <= q for s in sizes)
+
+
+def test_top_boost_words(spark, case):
+    folder, reqs, _ = case
+    occurrences, requests = {}, {}
+    for r in reqs:
+        if brute.kind(r["prompt"]) != "text":
+            continue
+        for w in brute.words(brute.cleaned(r["prompt"])) or []:
+            occurrences[w] = occurrences.get(w, 0) + 1
+            requests.setdefault(w, set()).add(r["request_id"])
+    # code-point order of words equals Python's default string order
+    top = sorted(occurrences, key=lambda w: (-occurrences[w], w))[:100]
+    want = [(i + 1, w, occurrences[w], len(requests[w])) for i, w in enumerate(top)]
+    got = sorted((r.rank, r.word, r.occurrences, r.requests) for r in Q.top_boost_words(spark, folder).collect())
+    assert got == want
