@@ -219,3 +219,50 @@ def test_reconcile_ids(spark, name):
             want[("accepted_not_submitted", str(r["request_id"]))] = 1
     got = {(r.kind, r.ref): r.rows for r in O.reconcile_ids(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_job_error_envelope(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    _reqs, _ups, fin, _bodies = _model(folder)
+    want = {
+        rid: (status, _error_body(msg, etype, code))
+        for rid, (_tid, ok, status, etype, code, msg) in fin.items()
+        if not ok
+    }
+    got = {r.request_id: (r.http_status, json.loads(r.body)) for r in O.job_error_envelope(spark, folder).collect()}
+    assert got == want
+
+
+def test_backfill_day_replaces_only_its_day(spark, sf001, scratch):
+    import datetime as dt
+
+    reqs, ups, fin, _bodies = _model(sf001)
+    days = sorted({r["received_at"].astimezone(dt.timezone.utc).date() for r in reqs})
+    first, second = days[0], days[1]
+
+    def want(day):
+        out = {}
+        for r in reqs:
+            if r["received_at"].astimezone(dt.timezone.utc).date() != day:
+                continue
+            status, etype, code = brute.validate(r, ups.get(r["request_id"]))
+            if status is not None:
+                out[r["request_id"]] = ("rejected", status, etype, code)
+            elif r["request_id"] in fin:
+                f = fin[r["request_id"]]
+                out[r["request_id"]] = ("finished", f[2], f[3], f[4])
+            else:
+                out[r["request_id"]] = ("not_submitted", None, None, None)
+        return out
+
+    def rows(df):
+        return {r.request_id: (r.stage, r.http_status, r.error_type, r.error_code) for r in df.collect()}
+
+    out = os.path.join(scratch, "backfill")
+    assert rows(O.backfill_day_to(spark, sf001, first, out)) == want(first)
+    assert rows(O.backfill_day_to(spark, sf001, second, out)) == want(second)
+    again = rows(O.backfill_day_to(spark, sf001, first, out))
+    assert again == want(first)
+    stored = spark.read.parquet(out)
+    assert stored.count() == len(want(first)) + len(want(second))

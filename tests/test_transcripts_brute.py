@@ -85,3 +85,65 @@ def test_segment_time_check(spark, case):
     }
     assert got == want
     assert want, "the tables hold segments with timing problems"
+
+
+def _raw_rows(folder):
+    return pq.read_table(os.path.join(folder, "transcript_responses.parquet")).to_pylist()
+
+
+def _string(x):
+    return x if isinstance(x, str) else None
+
+
+def test_read_responses(spark, case):
+    from collections import Counter
+
+    folder, _ = case
+    want = Counter()
+    for r in _raw_rows(folder):
+        kind, v = brute.strict_json(r["body"]) if r["body"] is not None else (None, None)
+        if kind != "object":
+            want[(r["transcript_id"], brute._us(r["fetched_at"]), False, None, False, None, None, None, None, None, None)] += 1
+            continue
+
+        def number(key):
+            return float(v[key]) if brute._num(v.get(key)) else None
+
+        def length(key):
+            return len(v[key]) if isinstance(v.get(key), list) else None
+
+        want[(
+            r["transcript_id"], brute._us(r["fetched_at"]), True, _string(v.get("status")), "text" in v,
+            _string(v.get("text")), number("audio_duration"), _string(v.get("language_code")),
+            number("confidence"), length("words"), length("utterances"),
+        )] += 1
+    got = Counter(
+        (g.transcript_id, brute._us(g.fetched_at), g.parsed, g.status, g.has_text, g.text, g.audio_duration,
+         g.language_code, g.confidence, g.n_words, g.n_utterances)
+        for g in T.read_responses(spark, folder).collect()
+    )
+    assert got == want
+
+
+def test_response_body_check(spark, case):
+    from collections import Counter
+
+    folder, _ = case
+    want = Counter()
+    for r in _raw_rows(folder):
+        kind, v = brute.strict_json(r["body"]) if r["body"] is not None else (None, None)
+        if r["body"] is None:
+            reason = "null_body"
+        elif kind is None:
+            reason = "not_json"
+        elif kind != "object":
+            reason = "not_object"
+        elif _string(v.get("id")) != r["transcript_id"]:
+            reason = "id_mismatch"
+        elif _string(v.get("status")) is None:
+            reason = "no_status"
+        else:
+            continue
+        want[(r["transcript_id"], brute._us(r["fetched_at"]), reason)] += 1
+    got = Counter((g.transcript_id, brute._us(g.fetched_at), g.reason) for g in T.response_body_check(spark, folder).collect())
+    assert got == want
