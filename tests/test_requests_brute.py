@@ -140,3 +140,111 @@ def test_top_boost_words(spark, case):
     want = [(i + 1, w, occurrences[w], len(requests[w])) for i, w in enumerate(top)]
     got = sorted((r.rank, r.word, r.occurrences, r.requests) for r in Q.top_boost_words(spark, folder).collect())
     assert got == want
+
+
+def test_audio_source(spark, case):
+    folder, reqs, ups = case
+    got = _by_id(Q.audio_source(spark, folder))
+    assert len(got) == len(reqs)
+    for r in reqs:
+        rid = r["request_id"]
+        if r["file_name"] is not None:
+            url = ups.get(rid) or None
+            want = ("file", url, None if url else "file_upload_failed")
+        elif r["audio_url"]:
+            ok = brute.url_ok(r["audio_url"])
+            want = ("url", r["audio_url"] if ok else None, None if ok else "invalid_audio_url")
+        else:
+            want = (None, None, "missing_audio_input")
+        g = got[rid]
+        assert (g["source"], g["audio_url"], g["error_code"]) == want, r
+        assert g["http_status"] == (400 if want[2] else None), r
+
+
+def test_parse_diarization(spark, case):
+    folder, reqs, _ = case
+    got = _by_id(Q.parse_diarization(spark, folder))
+    assert len(got) == len(reqs)
+    for r in reqs:
+        p = r["prompt"]
+        if not p:
+            want = (False, None)
+        else:
+            pat, _pos = brute.match(p)
+            want = (pat is not None, brute.cleaned(p) if pat else (p.strip() or None))
+        g = got[r["request_id"]]
+        assert (g["enabled"], g["cleaned"]) == want, p
+
+
+AUTH_MESSAGES = {
+    "missing_authorization": "No authorization header provided",
+    "invalid_authorization": "Invalid authorization header format",
+}
+
+
+def test_error_envelope(spark, case):
+    folder, reqs, ups = case
+    got = _by_id(Q.error_envelope(spark, folder))
+    want = {}
+    for r in reqs:
+        status, etype, code = brute.validate(r, ups.get(r["request_id"]))
+        if status is not None:
+            want[r["request_id"]] = (status, etype, code)
+    assert got.keys() == want.keys()
+    for rid, (status, etype, code) in want.items():
+        body = json.loads(got[rid]["body"])
+        err = body["error"]
+        assert got[rid]["http_status"] == status and set(body) == {"error"}
+        assert err["type"] == etype and err.get("code") == (code or None)
+        assert ("code" in err) == bool(code)
+        if status == 500:
+            assert err["message"] == "Internal server error"
+        elif code in AUTH_MESSAGES:
+            assert err["message"] == AUTH_MESSAGES[code]
+        else:
+            assert isinstance(err["message"], str) and err["message"]
+
+
+def test_upload_format_audit(spark, case):
+    folder, reqs, ups = case
+    want = {}
+    for r in reqs:
+        name = r["file_name"]
+        if name is None:
+            continue
+        ext = name.rsplit(".", 1)[1].lower() if "." in name else None
+        if ext in {"wav", "mp3", "m4a", "flac", "ogg", "aac", "wma"}:
+            continue
+        passed = brute.validate(r, ups.get(r["request_id"]))[0] is None
+        want[r["request_id"]] = (name, ext, bool(ups.get(r["request_id"])), passed)
+    got = {
+        rid: (g["file_name"], g["extension"], g["uploaded"], g["passed"])
+        for rid, g in _by_id(Q.upload_format_audit(spark, folder)).items()
+    }
+    assert got == want
+
+
+def test_config_overrides(spark, case):
+    folder, reqs, ups = case
+    want = {}
+    for r in reqs:
+        up = ups.get(r["request_id"])
+        if brute.validate(r, up)[0] is not None or brute.kind(r["prompt"]) != "object":
+            continue
+        cfg = json.loads(r["prompt"])
+        b = brute.base(r, up)
+        for field in ("audio_url", "speech_model"):
+            if field not in cfg:
+                continue
+            value = cfg[field]
+            if field == "audio_url":
+                valid = isinstance(value, str) and brute.url_ok(value)
+            else:
+                valid = isinstance(value, str) and value in brute.MODELS
+            want[(r["request_id"], field)] = (b[field], value, value is None, valid)
+    got = {}
+    for g in Q.config_overrides(spark, folder).collect():
+        got[(g.request_id, g.field)] = (g.before, json.loads(g.after), g.removed, g.valid_after)
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        assert got[k] == w, k
