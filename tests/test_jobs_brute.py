@@ -106,3 +106,70 @@ def test_render_results(spark, case):
     for rid, (f, body) in want.items():
         assert got[rid][0] == f
         assert json.loads(got[rid][1]) == body, rid
+
+
+def _within_rank(sorted_values, value, q):
+    """``value`` is a member of the group whose rank lies within 1% of n from q*n."""
+    n = len(sorted_values)
+    ranks = [i + 1 for i, x in enumerate(sorted_values) if x == pytest.approx(value, abs=1e-6)]
+    return any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks)
+
+
+def test_turnaround_quantiles(spark, case):
+    import datetime as dt
+
+    folder, t = case
+    st = brute.starts(t["job_submissions"])
+    groups = {}
+    for tid, (outcome, decided_at, _err) in brute.job_outcomes(t["job_submissions"], t["status_polls"]).items():
+        if outcome not in ("completed", "error"):
+            continue
+        run = (brute._us(decided_at) - brute._us(st[tid][0])) / 1e6
+        day = decided_at.astimezone(dt.timezone.utc).date()
+        groups.setdefault((day, outcome), []).append(run)
+    got = {(r.day, r.outcome): r for r in J.turnaround_quantiles(spark, folder).collect()}
+    assert got.keys() == groups.keys()
+    for k, runs in groups.items():
+        runs.sort()
+        g = got[k]
+        assert g.jobs == len(runs)
+        for q, v in ((0.5, g.p50), (0.9, g.p90), (0.99, g.p99)):
+            assert _within_rank(runs, v, q), (k, q, v)
+
+
+def test_poll_lag_quantiles(spark, case):
+    folder, t = case
+    hour_us = 3600 * 1_000_000
+    groups = {}
+    for p in t["status_polls"]:
+        lag = (brute._us(p["received_at"]) - brute._us(p["polled_at"])) / 1e6
+        groups.setdefault(brute._us(p["polled_at"]) // hour_us * hour_us, []).append(lag)
+    got = {brute._us(r.hour): r for r in J.poll_lag_quantiles(spark, folder).collect()}
+    assert got.keys() == groups.keys()
+    for k, lags in groups.items():
+        lags.sort()
+        g = got[k]
+        assert g.polls == len(lags) and g.max_lag_s == pytest.approx(lags[-1])
+        for q, v in ((0.5, g.p50), (0.95, g.p95), (0.99, g.p99)):
+            assert _within_rank(lags, v, q), (k, q, v)
+
+
+@pytest.mark.parametrize("source", ["utterances", "words"])
+def test_segments_by_source(spark, case, source):
+    folder, t = case
+    bodies = brute.latest_completed(t["transcript_responses"])
+    want = {}
+    for tid, v in bodies.items():
+        src, segs = brute.segments(v)
+        if src != source:
+            continue
+        for s in segs:
+            want[(tid, s["id"])] = (s["seek"], s["start"], s["end"], s["text"], s.get("speaker"))
+    job = T.utterance_segments if source == "utterances" else T.word_segments
+    df = job(spark, folder)
+    assert ("speaker" in df.columns) == (source == "utterances")
+    got = {}
+    for r in df.collect():
+        got[(r.transcript_id, r.segment_id)] = (r.seek, r.start_s, r.end_s, r.text, r.speaker if source == "utterances" else None)
+        assert (r.temperature, r.avg_logprob, r.compression_ratio, r.no_speech_prob) == (0.0, 0.0, 1.0, 0.0)
+    assert got == want

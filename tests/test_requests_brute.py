@@ -248,3 +248,13 @@ def test_config_overrides(spark, case):
     assert got.keys() == want.keys()
     for k, w in want.items():
         assert got[k] == w, k
+
+
+def test_split_outcomes(spark, case):
+    folder, reqs, ups = case
+    got = {r.request_id: r.sink for r in Q.split_outcomes(spark, folder).collect()}
+    want = {
+        r["request_id"]: ("error" if brute.validate(r, ups.get(r["request_id"]))[0] is not None else "payload")
+        for r in reqs
+    }
+    assert got == want
