@@ -266,3 +266,23 @@ def test_backfill_day_replaces_only_its_day(spark, sf001, scratch):
     assert again == want(first)
     stored = spark.read.parquet(out)
     assert stored.count() == len(want(first)) + len(want(second))
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_language_mismatch_and_text_export(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    reqs, _ups, fin, bodies = _model(folder)
+    lang = {r["request_id"]: (r["language"].lower() if r["language"] else None) for r in reqs}
+    mismatch, texts = {}, {}
+    for rid, (tid, ok, *_rest) in fin.items():
+        if not ok or tid not in bodies:
+            continue
+        text, detected, _dur, _source, failed = brute.envelope(bodies[tid])
+        if lang[rid] is not None and detected is not None and detected.lower() != lang[rid]:
+            mismatch[rid] = (tid, lang[rid], detected)
+        if not failed and text is not None:
+            texts[rid] = (tid, text, len(text))
+    got = {r.request_id: (r.transcript_id, r.requested, r.detected) for r in O.language_mismatch(spark, folder).collect()}
+    assert got == mismatch
+    got = {r.request_id: (r.transcript_id, r.text, r.chars) for r in O.text_export(spark, folder).collect()}
+    assert got == texts

@@ -258,3 +258,70 @@ def test_split_outcomes(spark, case):
         for r in reqs
     }
     assert got == want
+
+
+def test_outcome_summary(spark, case):
+    folder, reqs, ups = case
+    counts = {}
+    for r in reqs:
+        k = brute.validate(r, ups.get(r["request_id"]))
+        counts[k] = counts.get(k, 0) + 1
+    got = {(g.http_status, g.error_type, g.error_code): (g.requests, g.share) for g in Q.outcome_summary(spark, folder).collect()}
+    assert got.keys() == counts.keys()
+    for k, n in counts.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(n / len(reqs))
+
+
+def test_request_mix(spark, case):
+    folder, reqs, ups = case
+    want = {}
+    for r in reqs:
+        if brute.validate(r, ups.get(r["request_id"]))[0] is not None:
+            continue
+        p = r["prompt"]
+        k = brute.kind(p)
+        if k == "text":
+            diarized = brute.match(p)[0] is not None
+        elif k == "object":
+            diarized = json.loads(p).get("speaker_labels", None) is True
+        else:
+            diarized = False
+        key = (
+            (r["model"] or "whisper-1").lower(),
+            r["language"].lower() if r["language"] else None,
+            "text" if r["response_format"] == "text" else "json",
+        )
+        c = want.setdefault(key, [0, 0])
+        c[0] += 1
+        c[1] += diarized
+    got = {(g.speech_model, g.language_code, g.response_format): [g.requests, g.diarized] for g in Q.request_mix(spark, folder).collect()}
+    assert got == want
+
+
+def test_base_params(spark, case):
+    folder, reqs, ups = case
+    got = _by_id(Q.base_params(spark, folder))
+    passing = [r for r in reqs if brute.validate(r, ups.get(r["request_id"]))[0] is None]
+    assert got.keys() == {r["request_id"] for r in passing}
+    for r in passing:
+        b = brute.base(r, ups.get(r["request_id"]))
+        g = got[r["request_id"]]
+        assert (g["audio_url"], g["language_code"], g["speech_model"], g["word_boost"]) == (
+            b["audio_url"], b["language_code"], b["speech_model"], b["word_boost"]
+        ), r
+        assert json.loads(g["speaker_labels"]) == b["speaker_labels"], r
+        assert g["punctuate"] is True and g["format_text"] is True
+
+
+def test_config_key_usage(spark, case):
+    folder, reqs, ups = case
+    want = {}
+    for r in reqs:
+        if brute.validate(r, ups.get(r["request_id"]))[0] is not None or brute.kind(r["prompt"]) != "object":
+            continue
+        for key, value in json.loads(r["prompt"]).items():
+            c = want.setdefault(key, [key in brute.TYPED, 0, 0])
+            c[1] += 1
+            c[2] += value is None
+    got = {g.key: [g.typed, g.requests, g.set_to_null] for g in Q.config_key_usage(spark, folder).collect()}
+    assert got == want
