@@ -9,12 +9,16 @@ key column only) and each is split into as many pieces as it holds average
 partitions' worth of rows: its events get a piece number from a hash of the
 whole row, and its per-key row is repeated once per piece. One sort-merge join
 on (key, piece) then spreads the hot key over many tasks while every other key
-joins as usual with piece 0. The repetition is bounded by construction: a key
-is hot only when it holds more than ``share`` of all events, so there are at
-most ``1 / share`` hot keys, and the pieces of all of them add up to at most
-the number of shuffle partitions. The piece number is a hash of the row's
-values, not a random draw, so a recomputed task after an executor loss sends
-every row to the same place again.
+joins as usual with piece 0.
+
+"Hot" is relative to the partition size, not to the whole table: with P
+shuffle partitions a key is hot when it holds more than ``min_pieces`` average
+partitions' worth of rows (total / P each). That bounds everything that is
+broadcast or repeated by the configuration, never by the data: there are fewer
+than P / ``min_pieces`` hot keys, and their pieces add up to less than
+P * (1 + 1 / ``min_pieces``). The piece number is a hash of the row's values,
+not a random draw, so a recomputed task after an executor loss sends every row
+to the same place again.
 """
 
 from __future__ import annotations
@@ -22,7 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.01
+# A key is hot when it holds more than this many average partitions' worth of rows.
+HOT_MIN_PIECES = 2
 
 
 def _shuffle_partitions(df: DataFrame) -> int:
@@ -34,10 +39,10 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return max(df.sparkSession.sparkContext.defaultParallelism, 1)
 
 
-def hot_keys(events: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding more than ``share`` of all rows of ``events`` (at most 1/share
-    keys), with ``_pieces``: how many average shuffle partitions' worth of rows
-    the key holds (at least 1).
+def hot_keys(events: DataFrame, key: str, min_pieces: float = HOT_MIN_PIECES) -> DataFrame:
+    """Keys holding more than ``min_pieces`` average shuffle partitions' worth of
+    the rows of ``events``, with ``_pieces``: how many such partitions' worth the
+    key holds, rounded up (fewer than P / ``min_pieces`` keys for P partitions).
 
     Per-key counts use partial aggregation; the total is a scalar subquery over
     those counts, evaluated inside the same plan.
@@ -46,8 +51,8 @@ def hot_keys(events: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame
     counts = events.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
     per_piece = F.greatest(total / F.lit(parts), F.lit(1))
-    pieces = F.greatest(F.ceil(F.col("_n") / per_piece), F.lit(1)).cast("int")
-    return counts.where(F.col("_n") > F.greatest(total * F.lit(share), F.lit(1))).select(key, pieces.alias("_pieces"))
+    pieces = F.ceil(F.col("_n") / per_piece).cast("int")
+    return counts.where(F.col("_n") > per_piece * F.lit(min_pieces)).select(key, pieces.alias("_pieces"))
 
 
 def join_per_key(
@@ -61,7 +66,7 @@ def join_per_key(
     'inner' or 'left' (keep every event), with hot keys split into pieces.
 
     ``hot`` is :func:`hot_keys` of the events (or of a superset of them); both
-    sides meet it in a broadcast join of at most ``1 / share`` rows.
+    sides meet it in a broadcast join of fewer than P / ``min_pieces`` rows.
     """
     if hot is None:
         hot = hot_keys(events, key)

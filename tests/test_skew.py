@@ -33,7 +33,7 @@ def _same(a, b):
 
 def test_hot_keys_pieces(spark, events):
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    got = {r.key: r._pieces for r in hot_keys(events, "key", share=0.1).collect()}
+    got = {r.key: r._pieces for r in hot_keys(events, "key").collect()}
     total = events.count()
     assert got == {"hot": math.ceil(1200 / (total / parts))}
     assert got["hot"] > 1
@@ -41,7 +41,7 @@ def test_hot_keys_pieces(spark, events):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_join_per_key_equals_plain_join(events, per_key, how):
-    hot = hot_keys(events, "key", share=0.1)
+    hot = hot_keys(events, "key")
     got = join_per_key(events, per_key, "key", how, hot=hot)
     _same(got.select("key", "n", "note", "size"), events.join(per_key, "key", how).select("key", "n", "note", "size"))
 
