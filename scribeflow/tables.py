@@ -96,14 +96,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The six gateway logs under one folder, read lazily with fixed schemas."""
+    """The six gateway logs under one folder, read lazily with fixed schemas.
+
+    Each table is read once per instance: a job that uses a log in several
+    branches shares one DataFrame, so the folder is listed once (a large log
+    has many files, and listing them is driver work).
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.data_dir, name)
+        return self._frames[name]
 
     @property
     def requests(self) -> DataFrame:
