@@ -14,7 +14,7 @@ from ..functions.timefmt import utc_date
 from ..operators import requests as ops
 from ..operators import transcripts as T
 from ..operators.finalize import finalize
-from ..storage import fresh_dir
+from ..storage import balanced_for_write, fresh_dir
 from ..tables import Tables
 from . import jobs as _jobs_sql
 from .transcripts import envelopes
@@ -51,10 +51,15 @@ def _rendered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def render_results_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write JSON bodies and text bodies to separate folders, one line per request."""
+    """Write JSON bodies and text bodies to separate folders, one line per request.
+
+    The bodies are computed once into ``out_dir/table`` (partitioned by format);
+    the plain body lines in ``out_dir/bodies`` are written from that table.
+    """
     df = _rendered(spark, data_dir).select("request_id", "format", F.col("rendered").alias("body"))
-    df.write.mode("overwrite").partitionBy("format").parquet(out_dir + "/table")
-    df.select("format", "body").write.mode("overwrite").partitionBy("format").text(out_dir + "/bodies")
+    balanced_for_write(df, "format").write.mode("overwrite").partitionBy("format").parquet(out_dir + "/table")
+    table = spark.read.parquet(out_dir + "/table")
+    table.select("format", "body").write.mode("overwrite").partitionBy("format").text(out_dir + "/bodies")
     return spark.read.parquet(out_dir + "/table").select("request_id", "format", "body")
 
 
@@ -63,12 +68,21 @@ def render_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_export_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """One text record per finished request, for downstream search."""
+    """One text record per finished request, for downstream search.
+
+    The export is computed once into ``out_dir/table`` (Parquet); the text
+    records (one JSON line per request) in ``out_dir/records`` are written from
+    that table, and the result is read back from it, so the transcript pipeline
+    never runs twice.
+    """
     df = _rendered(spark, data_dir).where(F.col("text").isNotNull()).select(
         "request_id", "transcript_id", "text", code_points(F.col("text")).alias("chars")
     )
-    df.select(F.to_json(F.struct("request_id", "transcript_id", "text"))).write.mode("overwrite").text(out_dir)
-    return df
+    df.write.mode("overwrite").parquet(out_dir + "/table")
+    table = spark.read.parquet(out_dir + "/table")
+    records = table.select(F.to_json(F.struct("request_id", "transcript_id", "text")))
+    records.write.mode("overwrite").text(out_dir + "/records")
+    return table.select("request_id", "transcript_id", "text", "chars")
 
 
 def text_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +181,8 @@ def request_outcomes_to(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
         .when(F.col("stage").isin("rejected", "failed", "broken"), F.lit("quarantine"))
         .otherwise(F.lit("pending"))
     )
-    df.select("*", dest.alias("dest")).write.mode("overwrite").partitionBy("dest").parquet(out_dir)
+    routed = balanced_for_write(df.select("*", dest.alias("dest")), "dest")
+    routed.write.mode("overwrite").partitionBy("dest").parquet(out_dir)
     cols = ["request_id", "stage", "http_status", "error_type", "error_code", "body"]
     return spark.read.parquet(out_dir).select(*cols)
 

@@ -13,7 +13,7 @@ from ..functions.text import nullif_empty, unicode_strip
 from ..functions.timefmt import iso_utc as iso_utc_col
 from ..operators import requests as ops
 from ..operators.attempts import latest_upload
-from ..storage import fresh_dir
+from ..storage import balanced_for_write, fresh_dir
 from ..tables import Tables
 
 
@@ -265,7 +265,8 @@ def write_prepared(prepared: DataFrame, out_dir: str) -> tuple[str, str]:
     mode makes a rerun replace, not append.
     """
     sink = F.when(F.col("http_status").isNull(), F.lit("payload")).otherwise(F.lit("error"))
-    prepared.select("*", sink.alias("sink")).write.mode("overwrite").partitionBy("sink").parquet(out_dir)
+    routed = balanced_for_write(prepared.select("*", sink.alias("sink")), "sink")
+    routed.write.mode("overwrite").partitionBy("sink").parquet(out_dir)
     return f"{out_dir}/sink=payload", f"{out_dir}/sink=error"
 
 

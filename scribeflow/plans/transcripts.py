@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import transcripts as T
-from ..storage import fresh_dir
+from ..storage import balanced_for_write, fresh_dir
 from ..tables import Tables
 
 
@@ -77,9 +77,8 @@ def write_segments(segs: DataFrame, out_dir: str) -> None:
     """Write the flat segment table partitioned by UTC fetch date."""
     from ..functions.timefmt import utc_date
 
-    segs.select(*SEGMENT_COLUMNS, utc_date(F.col("fetched_at")).alias("fetch_date")).write.mode(
-        "overwrite"
-    ).partitionBy("fetch_date").parquet(out_dir)
+    dated = segs.select(*SEGMENT_COLUMNS, utc_date(F.col("fetched_at")).alias("fetch_date"))
+    balanced_for_write(dated, "fetch_date").write.mode("overwrite").partitionBy("fetch_date").parquet(out_dir)
 
 
 def transcript_segments_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

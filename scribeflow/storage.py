@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -28,3 +28,15 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path for one run of ``purpose``."""
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def balanced_for_write(df: DataFrame, *partition_columns: str) -> DataFrame:
+    """Rows grouped by the output's partition columns before a partitioned write.
+
+    Written straight out of a hash-partitioned stage, every task would write a
+    file into every output partition (tasks x values small files). The
+    ``rebalance`` hint shuffles rows by those columns and lets adaptive
+    execution split an oversized value into several tasks and merge small
+    ones, so each output partition gets a few files of the advisory size.
+    """
+    return df.hint("rebalance", *partition_columns)
