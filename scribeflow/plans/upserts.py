@@ -137,8 +137,16 @@ def merge_fetch_batch(spark: SparkSession, store_dir: str, fetches: DataFrame, b
     Unusable bodies go to the quarantine (one folder per batch, replaced on a
     rerun). The store keeps the newest JSON-object body per transcript; the set
     of distinct fetch rows seen (by body hash) is kept beside it for counting.
+    The batch is parsed once and kept for the three writes that read it.
     """
-    parsed = T.parse_bodies(fetches)
+    parsed = T.parse_bodies(fetches).persist()
+    try:
+        return _merge_parsed_fetches(spark, store_dir, parsed, batch_key)
+    finally:
+        parsed.unpersist()
+
+
+def _merge_parsed_fetches(spark: SparkSession, store_dir: str, parsed: DataFrame, batch_key: str) -> int:
     bad = parsed.select("transcript_id", "fetched_at", "body", T.body_problem(parsed).alias("reason"))
     write_batch(bad.where(F.col("reason").isNotNull()), f"{store_dir}/quarantine", batch_key)
 

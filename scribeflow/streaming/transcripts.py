@@ -54,34 +54,41 @@ def _read_version(spark: SparkSession, table_dir: str, version: int | None, sche
 
 
 def merge_segment_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: str) -> None:
-    parsed = T.parse_bodies(batch)
-    bad = parsed.select("transcript_id", "fetched_at", "body", T.body_problem(parsed).alias("reason"))
-    write_batch(bad.where(F.col("reason").isNotNull()), f"{store_dir}/quarantine", batch_id)
-
-    latest_dir, segments_dir = f"{store_dir}/latest", f"{store_dir}/segments"
-    base = _version_at_most(spark, latest_dir, batch_id)
-    old_latest = _read_version(spark, latest_dir, base, LATEST)
-    old_segments = _read_version(spark, segments_dir, _version_at_most(spark, segments_dir, batch_id), SEGMENTS)
-
-    candidates = T.latest_object_bodies(parsed, completed_only=True).select("transcript_id", "fetched_at", "body")
-    newest = F.max_by(F.struct("fetched_at", "body"), F.struct("fetched_at", "body"))
-    merged = (
-        old_latest.unionByName(candidates)
-        .groupBy("transcript_id")
-        .agg(newest.alias("n"))
-        .select("transcript_id", F.col("n.fetched_at").alias("fetched_at"), F.col("n.body").alias("body"))
-    )
-    merged.write.mode("overwrite").parquet(f"{latest_dir}/v={batch_id + 1}")
-    stored = spark.read.schema(LATEST).parquet(f"{latest_dir}/v={batch_id + 1}")
-
-    changed = candidates.join(stored, ["transcript_id", "fetched_at", "body"]).select("transcript_id", "fetched_at", "body")
-    rebuilt_parsed = T.parse_bodies(changed)
-    env = T.envelope(
-        rebuilt_parsed.select("transcript_id", "fetched_at", "body", "v", F.lit(1).alias("fetches"))
-    )
-    new_segments = T.flat_segments(env).select(*[f.name for f in SEGMENTS.fields])
-    kept = old_segments.join(changed.select("transcript_id"), "transcript_id", "left_anti")
-    kept.unionByName(new_segments).write.mode("overwrite").parquet(f"{segments_dir}/v={batch_id + 1}")
+    """Fold one micro-batch of fetches into the body store and the segment table.
+
+    The batch's bodies are parsed once and kept (memory, spilling to disk) for
+    the three writes that read them: quarantine, latest bodies, segments of the
+    transcripts whose stored body changed.
+    """
+    parsed = T.parse_bodies(batch).persist()
+    try:
+        bad = parsed.select("transcript_id", "fetched_at", "body", T.body_problem(parsed).alias("reason"))
+        write_batch(bad.where(F.col("reason").isNotNull()), f"{store_dir}/quarantine", batch_id)
+
+        latest_dir, segments_dir = f"{store_dir}/latest", f"{store_dir}/segments"
+        base = _version_at_most(spark, latest_dir, batch_id)
+        old_latest = _read_version(spark, latest_dir, base, LATEST)
+        old_segments = _read_version(spark, segments_dir, _version_at_most(spark, segments_dir, batch_id), SEGMENTS)
+
+        candidates = T.latest_object_bodies(parsed, completed_only=True)
+        newest = F.max_by(F.struct("fetched_at", "body"), F.struct("fetched_at", "body"))
+        merged = (
+            old_latest.unionByName(candidates.select("transcript_id", "fetched_at", "body"))
+            .groupBy("transcript_id")
+            .agg(newest.alias("n"))
+            .select("transcript_id", F.col("n.fetched_at").alias("fetched_at"), F.col("n.body").alias("body"))
+        )
+        merged.write.mode("overwrite").parquet(f"{latest_dir}/v={batch_id + 1}")
+        stored = spark.read.schema(LATEST).parquet(f"{latest_dir}/v={batch_id + 1}")
+
+        changed = candidates.join(stored, ["transcript_id", "fetched_at", "body"]).select(
+            "transcript_id", "fetched_at", "body", "v", F.lit(1).alias("fetches")
+        )
+        new_segments = T.flat_segments(T.envelope(changed)).select(*[f.name for f in SEGMENTS.fields])
+        kept = old_segments.join(changed.select("transcript_id"), "transcript_id", "left_anti")
+        kept.unionByName(new_segments).write.mode("overwrite").parquet(f"{segments_dir}/v={batch_id + 1}")
+    finally:
+        parsed.unpersist()
 
 
 def start_segment_stream(
