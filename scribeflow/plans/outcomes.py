@@ -423,3 +423,37 @@ ends AS (
   FROM tries WHERE attempts > 1 GROUP BY request_id, kind, attempts)
 SELECT request_id, kind, attempts, first_ok, last_ok, first_ok <> last_ok AS changed FROM ends
 """
+
+
+def model_language_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each vendor speech model and language fares, among requests that pass
+    validation.
+
+    One row per (speech_model, language_code): requests, how many were
+    submitted (have a job result), completed, failed and timed out (as in the
+    daily report), and the approximate median run time in seconds (decision
+    minus the job's latest submission, from a bounded sketch) of the completed
+    ones. Shows which model and language combinations fail or run slow.
+    Everything is reduced per request before one partial aggregation per group.
+    """
+    from ..functions.timefmt import seconds_between
+    from ..operators.jobs import job_outcome
+
+    t = Tables(spark, data_dir)
+    ann = ops.annotate_requests(t.requests, t.uploads).where(F.col("http_status").isNull()).select(
+        "request_id", "speech_model", "language_code"
+    )
+    run_time = job_outcome(t.submissions, t.polls).select(
+        "transcript_id", seconds_between(F.col("decided_at"), F.col("start")).alias("run_s")
+    )
+    fin = finalize(t.requests, t.submissions, t.polls, run_time).select("request_id", "ok", "error_message", "run_s")
+    df = ann.join(fin, "request_id", "left")
+    timeout = F.col("error_message") == E.MSG_TIMEOUT
+    return df.groupBy("speech_model", "language_code").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("ok").alias("submitted"),
+        F.count_if(F.coalesce(F.col("ok"), F.lit(False))).alias("completed"),
+        F.count_if(F.coalesce(~F.col("ok") & ~timeout, F.lit(False))).alias("failed"),
+        F.count_if(F.coalesce(~F.col("ok") & timeout, F.lit(False))).alias("timed_out"),
+        F.percentile_approx(F.when(F.col("ok"), F.col("run_s")), 0.5, 10000).alias("p50_run_s"),
+    )

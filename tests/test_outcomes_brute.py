@@ -286,3 +286,39 @@ def test_language_mismatch_and_text_export(spark, name):
     assert got == mismatch
     got = {r.request_id: (r.transcript_id, r.text, r.chars) for r in O.text_export(spark, folder).collect()}
     assert got == texts
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_model_language_outcomes(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    reqs, ups, fin, _bodies = _model(folder)
+    subs, polls = _rows(folder, "job_submissions"), _rows(folder, "status_polls")
+    starts, jobs = brute.starts(subs), brute.job_outcomes(subs, polls)
+    want = {}
+    for r in reqs:
+        if brute.validate(r, ups.get(r["request_id"]))[0] is not None:
+            continue
+        key = ((r["model"] or "whisper-1").lower(), r["language"].lower() if r["language"] else None)
+        c = want.setdefault(key, [0, 0, 0, 0, 0, []])
+        c[0] += 1
+        f = fin.get(r["request_id"])
+        if f is None:
+            continue
+        tid, ok, msg = f[0], f[1], f[5]
+        c[1] += 1
+        c[2] += ok
+        c[3] += (not ok) and msg != "Transcription timeout after 300 seconds"
+        c[4] += (not ok) and msg == "Transcription timeout after 300 seconds"
+        if ok:
+            c[5].append((brute._us(jobs[tid][1]) - brute._us(starts[tid][0])) / 1e6)
+    got = {(g.speech_model, g.language_code): g for g in O.model_language_outcomes(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, submitted, completed, failed, timed_out, runs) in want.items():
+        g = got[k]
+        assert (g.requests, g.submitted, g.completed, g.failed, g.timed_out) == (n, submitted, completed, failed, timed_out), k
+        if not runs:
+            assert g.p50_run_s is None
+            continue
+        runs.sort()
+        ranks = [i + 1 for i, x in enumerate(runs) if x == pytest.approx(g.p50_run_s)]
+        assert any(abs(rank - 0.5 * len(runs)) <= 0.01 * len(runs) + 1 for rank in ranks), k
