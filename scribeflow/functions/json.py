@@ -24,10 +24,12 @@ import json
 import math
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
+from . import computed_once
+
 # Texts that may start a JSON value once the JSON blanks are skipped.
 _JSON_START = r'^[ \t\r\n]*([\[{"0-9-]|true|false|null|NaN|Infinity)'
 # Texts Spark's parser may reject although Python accepts them.
@@ -100,9 +102,13 @@ def native_strict_variant(text: Column) -> Column:
     return F.when(one_value & as_member.isNotNull(), first)
 
 
-def strict_json(text: Column) -> Column:
+def strict_json(text: Column, native: Column | None = None) -> Column:
     """Judge ``text`` as strict JSON.
 
+    ``native`` is a column already holding :func:`native_strict_variant` of
+    ``text`` (see :func:`with_strict_json`). Without it the native parse is
+    inlined, and Spark evaluates it again in each branch that reads it.
+
     Returns a struct:
       kind              'object', 'non_object', or NULL when not JSON (or NULL text)
       value             the parsed VARIANT (repeated keys resolved last-wins);
@@ -113,7 +119,8 @@ def strict_json(text: Column) -> Column:
       nonfinite_direct  top-level keys whose value is itself non-finite
       nonfinite_within  top-level keys whose value holds a non-finite number
     """
-    native = native_strict_variant(text)
+    if native is None:
+        native = native_strict_variant(text)
     needs_python = (
         native.isNull()
         & text.rlike(_JSON_START)
@@ -141,6 +148,19 @@ def strict_json(text: Column) -> Column:
     )
 
 
+def with_strict_json(df: DataFrame, text: Column, out: str) -> DataFrame:
+    """``df`` plus column ``out``: the :func:`strict_json` struct of ``text``.
+
+    The native parse runs once per row in its own projection, and both the
+    Python fallback's input and the struct's fields read that column; inlined,
+    it would run once for the fallback's input and again for each field.
+    """
+    native = f"_{out}_native"
+    df = df.select("*", computed_once(native_strict_variant(text)).alias(native))
+    judged = strict_json(text, F.col(native))
+    return df.select("*", computed_once(judged).alias(out)).drop(native)
+
+
 def variant_type(v: Column) -> Column:
     """Top-level JSON type of a VARIANT: OBJECT, ARRAY, STRING, BOOLEAN, NUMBER or NULL."""
     schema = F.schema_of_variant(v)

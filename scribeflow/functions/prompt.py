@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .json import strict_json
+from pyspark.sql import DataFrame
+
+from .json import strict_json, with_strict_json
 from .text import nullif_empty, split_words, unicode_strip
 
 # Diarization flags, searched in this order (list order wins, not text position),
@@ -36,6 +38,12 @@ def prompt_json(prompt: Column) -> Column:
     return strict_json(nullif_empty(prompt))
 
 
+def with_prompt_json(df: DataFrame, prompt: str, out: str) -> DataFrame:
+    """``df`` plus column ``out``, :func:`prompt_json` of column ``prompt``, with
+    the native parse run once per row (:func:`with_strict_json`)."""
+    return with_strict_json(df, nullif_empty(F.col(prompt)), out)
+
+
 def prompt_kind(prompt: Column, judged: Column) -> Column:
     """'empty', 'object', 'non_object' or 'text'."""
     return (
