@@ -11,11 +11,11 @@ wrapped as ``[t]`` (must be an array of exactly one value) and as
 ``{"k":t}`` (must parse). The two wrappers together reject trailing data in
 every form: ``1],[2`` passes the first and fails the second, ``1},{"k":2`` the
 reverse. The value itself is the array's only element, so a text is parsed
-twice, not three times. That native test agrees with ``json.loads`` except on non-finite
-numbers, repeated keys and numbers too large for a VARIANT decimal. Only texts
-that fail the native test *and* could be one of those cases go to a small
-Arrow-batched pandas UDF around ``json.loads``; every other row gets a NULL
-input there, so the Python side does no work for it.
+twice, not three times. That native test agrees with ``json.loads`` except on
+non-finite numbers, repeated keys and numbers too large for a VARIANT decimal.
+Only texts that fail the native test *and* could be one of those cases go to a
+small Arrow-batched pandas UDF around ``json.loads``; every other row gets a
+NULL input there, so the Python side does no work for it.
 """
 
 from __future__ import annotations
