@@ -86,23 +86,21 @@ def latest_object_bodies(parsed: DataFrame, completed_only: bool) -> DataFrame:
     """Per transcript_id the latest fetch whose body is a JSON object (max
     fetched_at, ties: greatest body text), optionally only status 'completed'.
 
-    Only (fetched_at, body) travel through the shuffle, once per transcript and
-    map task; the winning body is parsed again afterwards, one parse per
-    transcript, instead of shipping every candidate's VARIANT beside its text.
-
     Columns: transcript_id, fetched_at, body, v, fetches (distinct such rows).
     """
     df = parsed.where(F.col("parsed"))
     if completed_only:
         df = df.where(string_or_null(field(F.col("v"), "status")) == "completed")
+    latest = F.max_by(F.struct("fetched_at", "body", "v"), F.struct("fetched_at", "body"))
     agg = df.groupBy("transcript_id").agg(
-        F.max(F.struct("fetched_at", "body")).alias("l"), F.count_distinct("fetched_at", "body").alias("fetches")
-    )
-    chosen = agg.select(
-        "transcript_id", F.col("l.fetched_at").alias("fetched_at"), F.col("l.body").alias("body"), "fetches"
+        latest.alias("l"), F.count_distinct("fetched_at", "body").alias("fetches")
     )
-    return with_strict_json(chosen, F.col("body"), "_j").select(
-        "transcript_id", "fetched_at", "body", F.col("_j.sanitized").alias("v"), "fetches"
+    return agg.select(
+        "transcript_id",
+        F.col("l.fetched_at").alias("fetched_at"),
+        F.col("l.body").alias("body"),
+        F.col("l.v").alias("v"),
+        "fetches",
     )
 
 
