@@ -86,6 +86,10 @@ def latest_object_bodies(parsed: DataFrame, completed_only: bool) -> DataFrame:
     """Per transcript_id the latest fetch whose body is a JSON object (max
     fetched_at, ties: greatest body text), optionally only status 'completed'.
 
+    The parsed VARIANT travels with the text through the (partially
+    aggregated) shuffle: parsing is the costlier step per byte, so shipping it
+    beats parsing the winning body a second time after the shuffle.
+
     Columns: transcript_id, fetched_at, body, v, fetches (distinct such rows).
     """
     df = parsed.where(F.col("parsed"))
