@@ -8,6 +8,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+CHANGELOG_CHECKPOINTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
+def keyed_state_on_disk(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already names a state store.
+
+    Some of these streams hold one state entry per request or job (exact
+    de-duplication has no watermark to expire keys by). Spark's default store
+    keeps every entry on the executor heap and snapshots it whole; RocksDB keeps
+    it on local disk and, with changelog checkpointing, uploads only each
+    batch's changes. A session that sets its own provider keeps it. The
+    provider is fixed in a query's checkpoint at its first start.
+    """
+    if spark.conf.get(STATE_PROVIDER, None) is None:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+        if spark.conf.get(CHANGELOG_CHECKPOINTING, None) is None:
+            spark.conf.set(CHANGELOG_CHECKPOINTING, "true")
+
+
 def file_stream(
     spark: SparkSession,
     folder: str,
