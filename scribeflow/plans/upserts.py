@@ -2,6 +2,9 @@
 
 Each merge reads the newest committed version of the table, folds one batch in
 with an idempotent rule (min / max / set union), and writes the next version.
+The transcript store's set of seen fetches only grows, so it is kept instead as
+one folder per batch, partitioned by fetch day, and a merge touches only the
+days in its batch.
 Applying a batch twice, or rerunning after a stop, gives the same table; a
 late row only ever replaces a stored row when it wins under the same rule.
 """
@@ -10,14 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..functions.timefmt import utc_date
 from ..operators import transcripts as T
 from ..operators.attempts import job_starts
 from ..operators.jobs import bound_of, is_terminal_poll
-from ..storage import fresh_dir
-from ..streaming.common import current_version, read_current, write_batch, write_next
+from ..storage import balanced_for_write, fresh_dir
+from ..streaming.common import current_version, path_exists, read_current, write_batch, write_next
 from ..tables import Tables
 
 JOB_STATE = StructType(
@@ -127,8 +130,11 @@ SEEN = StructType(
         StructField("transcript_id", StringType()),
         StructField("fetched_at", TimestampType()),
         StructField("body_hash", StringType()),
+        StructField("batch", StringType()),
+        StructField("fetch_date", DateType()),
     ]
 )
+SEEN_KEY = ["transcript_id", "fetched_at", "body_hash", "fetch_date"]
 
 
 def merge_fetch_batch(spark: SparkSession, store_dir: str, fetches: DataFrame, batch_key: str) -> int:
@@ -138,6 +144,12 @@ def merge_fetch_batch(spark: SparkSession, store_dir: str, fetches: DataFrame, b
     rerun). The store keeps the newest JSON-object body per transcript; the set
     of distinct fetch rows seen (by body hash) is kept beside it for counting.
     The batch is parsed once and kept for the three writes that read it.
+
+    The seen set only ever grows, so each batch appends its own folder (replaced
+    on a rerun) holding the rows no other batch holds. A repeated row has the
+    same fetched_at, hence the same UTC fetch day, so the check against earlier
+    batches reads only the fetch-day partitions the batch touches: a merge
+    costs the size of its batch, not of the set.
     """
     parsed = T.parse_bodies(fetches).persist()
     try:
@@ -152,11 +164,8 @@ def _merge_parsed_fetches(spark: SparkSession, store_dir: str, parsed: DataFrame
 
     version = current_version(spark, f"{store_dir}/latest")
     old_latest = read_current(spark, f"{store_dir}/latest", STORE)
-    old_seen = read_current(spark, f"{store_dir}/seen", SEEN)
     objects = parsed.where(F.col("parsed")).select("transcript_id", "fetched_at", "body")
-    seen = old_seen.unionByName(
-        objects.select("transcript_id", "fetched_at", F.sha2("body", 256).alias("body_hash"))
-    ).distinct()
+    _append_seen(spark, f"{store_dir}/seen", objects, batch_key)
     newest = F.max_by(F.struct("fetched_at", "body"), F.struct("fetched_at", "body"))
     latest = (
         old_latest.unionByName(objects)
@@ -165,15 +174,35 @@ def _merge_parsed_fetches(spark: SparkSession, store_dir: str, parsed: DataFrame
         .select("transcript_id", F.col("n.fetched_at").alias("fetched_at"), F.col("n.body").alias("body"))
     )
     new_version = 0 if version is None else version + 1
-    write_next(seen, f"{store_dir}/seen", new_version)
     write_next(latest, f"{store_dir}/latest", new_version)
     return new_version
 
 
+def _read_seen(spark: SparkSession, seen_dir: str) -> DataFrame:
+    if not path_exists(spark, seen_dir):
+        return spark.createDataFrame([], SEEN)
+    return spark.read.schema(SEEN).option("basePath", seen_dir).parquet(seen_dir)
+
+
+def _append_seen(spark: SparkSession, seen_dir: str, objects: DataFrame, batch_key: str) -> None:
+    rows = (
+        objects.select("transcript_id", "fetched_at", F.sha2("body", 256).alias("body_hash"))
+        .withColumn("fetch_date", utc_date(F.col("fetched_at")))
+        .distinct()
+    )
+    # The batch's fetch days: a handful of dates, bounded by the time the batch spans.
+    days = [r[0] for r in rows.select("fetch_date").distinct().collect()]
+    earlier = _read_seen(spark, seen_dir).where(F.col("fetch_date").isin(days) & (F.col("batch") != F.lit(batch_key)))
+    fresh = rows.join(earlier.select(*SEEN_KEY), SEEN_KEY, "left_anti")
+    balanced_for_write(fresh, "fetch_date").write.mode("overwrite").partitionBy("fetch_date").parquet(
+        f"{seen_dir}/batch={batch_key}"
+    )
+
+
 def read_transcript_store(spark: SparkSession, store_dir: str) -> DataFrame:
     latest = read_current(spark, f"{store_dir}/latest", STORE)
-    counts = read_current(spark, f"{store_dir}/seen", SEEN).groupBy("transcript_id").agg(
-        F.count(F.lit(1)).alias("fetches")
+    counts = _read_seen(spark, f"{store_dir}/seen").groupBy("transcript_id").agg(
+        F.count_distinct("fetched_at", "body_hash").alias("fetches")
     )
     return latest.join(counts, "transcript_id").select("transcript_id", "fetched_at", "body", "fetches")
 
