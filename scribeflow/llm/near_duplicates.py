@@ -8,10 +8,12 @@ minima, and such pairs surely meet. A pair at exactly 75 % is missed with a chan
 below 1 in 100,000; pairs that meet are confirmed on their full sets.
 
 Documents with the same set are one node. Comparing all members of a bucket would
-grow with its square, so first each is compared with one member, links are joined
-to components, and then only members of different components are compared. Signature
-bits rule out most of those before any set is read. Buckets, links and components
-stay distributed tables in the shared work folder.
+grow with its square, so first each is compared with the most central one, links
+are joined to components, and then only members of different components are
+compared. Most of those pairs are ruled out before any set is read: by signature
+bits, and because a pair has no rare shingle in common unless it is on the short
+list of the nodes that hold one.
+Buckets, links and components stay distributed tables in the shared work folder.
 
 Texts of fewer than five words are one shingle. Null and empty texts, or texts
 without words, are linked with nothing. Repeated rows are copies like any other.
@@ -36,6 +38,8 @@ CHUNKS, CHUNK = 12, 5
 #: Of the 240 signature bits, linked pairs differ in about 30 with a deviation
 #: of 8; pairs that differ in more than this are not looked at further.
 MOST_BITS = 72
+#: Shingles of at most so many nodes are rare: all pairs of their nodes are listed.
+RARE = 12
 _BITS = [f"bits{k}" for k in range(4)]
 
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, CHUNKS * CHUNK, dtype=np.uint64) | np.uint64(1)
@@ -115,6 +119,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "one", "other").mapInArrow(check, "a long, b long")
 
 
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """The ``nodes`` (2 to ``RARE``, or only one) that hold each of the shingles few nodes of ``sets`` hold."""
+
+    def each(batches):
+        for batch in batches:
+            for node, shingles in zip(batch.column("node").to_pylist(), batch.column("shingles"), strict=True):
+                shingles = np.frombuffer(shingles.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), node)), pa.array(shingles)], names=["node", "shingle"])
+
+    met = sets.select("node", "shingles").mapInArrow(each, "node long, shingle long")
+    # Frequent shingles are left out before their nodes are gathered.
+    rare = met.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= RARE)
+    return met.join(rare, "shingle").groupBy("shingle").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the smallest node of its connected ``component``.
 
@@ -141,39 +160,50 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     fields = [T.StructField(x, longs) for x in ("n_shingles", "node", *_BITS)] + [T.StructField("keys", T.ArrayType(longs))]
     signed = _written(annotate(keyed, ["doc_id", "doc_key"], fields, lambda: _sign), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min("doc_key").alias("doc_key"), *(F.min(x).alias(x) for x in _BITS)
+        F.min("doc_key").alias("doc_key"), F.min("n_shingles").alias("size"), *(F.min(x).alias(x) for x in _BITS)
     )
     # One copy of each set is indexed, however many there are.
     indexed = signed.join(nodes.select("doc_key"), "doc_key", "left_semi").select("node", F.explode("keys").alias("key"))
-    shared = indexed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    members = _written(indexed.join(shared.select("key", "first"), "key").distinct(), "buckets")
+    shared = indexed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = _written(indexed.join(shared, "key").distinct(), "buckets")
 
     linked_nodes = members.select("node").distinct()
     chosen = _written(nodes.join(linked_nodes, "node", "left_semi"), "candidates")
     texts = keyed.join(chosen.select("doc_key"), "doc_key", "left_semi")
     set_fields = [T.StructField("node", longs), T.StructField("shingles", T.BinaryType())]
     sets = _written(annotate(texts, [], set_fields, lambda: _sets).dropDuplicates(["node"]), "shingle-sets")
-    bits = chosen.select("node", F.struct(*_BITS).alias("s"))
+    bits = chosen.select("node", "size", F.struct(*_BITS).alias("s"))
 
     def near(pairs: DataFrame) -> DataFrame:
         with_bits = pairs.join(bits.select(F.col("node").alias("a"), F.col("s").alias("sa")), "a")
         with_bits = with_bits.join(bits.select(F.col("node").alias("b"), F.col("s").alias("sb")), "b")
         return with_bits.where(_far("sa", "sb") <= MOST_BITS).select("a", "b")
 
-    firsts = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = _written(_confirmed(near(firsts), sets), "links")
+    # The least changed copy meets the most others in the most buckets.
+    weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
+    centres = members.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("centre"))
+    to_centre = members.join(centres, "key").select(F.col("centre.node").alias("a"), F.col("node").alias("b"))
+    links = _written(_confirmed(near(to_centre.where("a != b").distinct()), sets), "links")
     groups = components(links)
 
     # What is left: members of one bucket that are not yet in one component.
     labelled = members.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     sizes = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    open_members = labelled.join(main.select("key", F.col("main.component").alias("main")), "key").join(bits, "node")
-    open_members = _written(open_members, "open-buckets")
+    open_members = labelled.join(main.select("key", F.col("main.component").alias("main")), "key")
+    open_members = _written(open_members.join(bits, "node"), "open-buckets")
+    rare = _written(_rare_shingles(sets.join(open_members.select("node").distinct(), "node", "left_semi")), "rare-shingles")
+    held = rare.select(F.explode("nodes").alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("rare"))
+    open_members = open_members.join(held, "node", "left").withColumn("common", F.col("size") - F.coalesce("rare", F.lit(0)))
+    sharing = rare.where("size(nodes) > 1").select("nodes").distinct().select(F.explode("nodes").alias("a"), "nodes")
+    sharing = sharing.select("a", F.explode("nodes").alias("b")).where("a < b").distinct()
     a, b = open_members.where("component != main").alias("a"), open_members.alias("b")
     apart = (F.col("a.component") != F.col("b.component")) & ((F.col("b.component") == F.col("b.main")) | (F.col("a.node") < F.col("b.node")))
-    across = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & (_far("a.s", "b.s") <= MOST_BITS))
-    more = _confirmed(across.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), sets)
+    most = F.least("a.common", "b.common")
+    enough = 100 * most >= PERCENT * (F.col("a.size") + F.col("b.size") - most)
+    across = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & enough & (_far("a.s", "b.s") <= MOST_BITS))
+    across = across.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+    more = _confirmed(across.union(near(sharing)).distinct(), sets)
     groups = components(links.union(more))
 
     grouped = signed.select("doc_id", "doc_key", "n_shingles", "node").join(groups, "node", "left")
