@@ -172,12 +172,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = keyed.join(chosen.select("doc_key"), "doc_key", "left_semi")
     set_fields = [T.StructField("node", longs), T.StructField("shingles", T.BinaryType())]
     sets = _written(annotate(texts, [], set_fields, lambda: _sets).dropDuplicates(["node"]), "shingle-sets")
-    bits = chosen.select("node", "size", F.struct(*_BITS).alias("s"))
+    bits = chosen.select("node", "size", F.struct(*_BITS, "size").alias("s"))
 
     def near(pairs: DataFrame) -> DataFrame:
         with_bits = pairs.join(bits.select(F.col("node").alias("a"), F.col("s").alias("sa")), "a")
-        with_bits = with_bits.join(bits.select(F.col("node").alias("b"), F.col("s").alias("sb")), "b")
-        return with_bits.where(_far("sa", "sb") <= MOST_BITS).select("a", "b")
+        other = bits.select(F.col("node").alias("other"), F.col("s").alias("sb"))
+        alike = 100 * F.least("sa.size", "sb.size") >= PERCENT * F.greatest("sa.size", "sb.size")
+        return with_bits.join(other, (F.col("b") == F.col("other")) & alike & (_far("sa", "sb") <= MOST_BITS)).select("a", "b")
 
     # The least changed copy meets the most others in the most buckets.
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
