@@ -12,7 +12,8 @@ wrapped as ``[t]`` (must be an array of exactly one value) and as
 every form: ``1],[2`` passes the first and fails the second, ``1},{"k":2`` the
 reverse. The value itself is the array's only element, so a text is parsed
 twice, not three times. That native test agrees with ``json.loads`` except on
-non-finite numbers, repeated keys and numbers too large for a VARIANT decimal.
+non-finite numbers, repeated keys, numbers too large for a VARIANT decimal and
+numbers beyond a double's range, which count as infinite.
 Only texts that fail the native test *and* could be one of those cases go to a
 small Arrow-batched pandas UDF around ``json.loads``; every other row gets a
 NULL input there, so the Python side does no work for it.
@@ -33,6 +34,8 @@ from . import computed_once
 # Texts that may start a JSON value once the JSON blanks are skipped.
 _JSON_START = r'^[ \t\r\n]*([\[{"0-9-]|true|false|null|NaN|Infinity)'
 # Texts Spark's parser may reject although Python accepts them.
+# Numbers that may exceed a double: Spark reads them as infinite without a word.
+_MAY_OVERFLOW = r"[0-9]\.?[eE]\+?[0-9]{3,}|[0-9]{200,}"
 _NEEDS_PYTHON = r"NaN|Infinity|\{|[0-9]{30,}|[eE][+-]?[0-9]{3,}"
 
 _PY_SCHEMA = StructType(
@@ -99,7 +102,7 @@ def native_strict_variant(text: Column) -> Column:
     first = F.try_variant_get(as_array, "$[0]", "variant")
     one_value = first.isNotNull() & F.try_variant_get(as_array, "$[1]", "variant").isNull()
     as_member = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    return F.when(one_value & as_member.isNotNull(), first)
+    return F.when(~text.rlike(_MAY_OVERFLOW) & one_value & as_member.isNotNull(), first)
 
 
 def strict_json(text: Column, native: Column | None = None) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import computed_once
-from ..tables import spread
 from ..functions.json import array_or_null, field, string_or_null, variant_type, with_strict_json
 
 # Constant per-segment fields of the client format.
@@ -28,7 +27,7 @@ UNKNOWN_SPEAKER = "Unknown"
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add ``v`` (VARIANT of a body that is one strict JSON object, else NULL) and
     ``parsed``; keeps every input row."""
-    df = with_strict_json(spread(responses), F.col("body"), "_j")
+    df = with_strict_json(responses, F.col("body"), "_j")
     is_object = F.coalesce(F.col("_j.kind") == "object", F.lit(False))
     return df.select(
         *[c for c in responses.columns],

@@ -58,9 +58,9 @@ def render_results_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     """
     df = _rendered(spark, data_dir).select("request_id", "format", F.col("rendered").alias("body"))
     balanced_for_write(df, "format").write.mode("overwrite").partitionBy("format").parquet(out_dir + "/table")
-    table = spark.read.parquet(out_dir + "/table")
+    table = spark.read.schema(df.schema).parquet(out_dir + "/table")
     table.select("format", "body").write.mode("overwrite").partitionBy("format").text(out_dir + "/bodies")
-    return spark.read.parquet(out_dir + "/table").select("request_id", "format", "body")
+    return table.select("request_id", "format", "body")
 
 
 def render_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,18 +288,26 @@ def first_request_day(spark: SparkSession, data_dir: str) -> _dt.date:
 def backfill_day_to(spark: SparkSession, data_dir: str, day: _dt.date, out_dir: str) -> DataFrame:
     """Reprocess one UTC day of requests end to end and replace that day's partition.
 
-    Only requests received on ``day`` are validated and finalized; their
-    submissions, polls and responses count even when they fall after it. The
-    write overwrites just the ``day=...`` partition (dynamic partition
-    overwrite), so rerunning, or running after a stop midway, gives the same
-    rows and leaves other days untouched.
+    Only requests received on ``day`` are read, validated and finalized, with
+    the submissions and polls of their jobs alone; those count even when they
+    fall after it. The write replaces just the ``day=...`` folder, also when the
+    day has no requests left, so rerunning gives the same rows and leaves other
+    days untouched.
     """
     t = Tables(spark, data_dir)
-    requests = t.requests.where(utc_date(F.col("received_at")) == F.lit(day))
+    midnight = int(_dt.datetime(day.year, day.month, day.day, tzinfo=_dt.timezone.utc).timestamp()) * 1_000_000
+    start, end = (F.timestamp_micros(F.lit(midnight + k * 86_400_000_000)) for k in (0, 1))
+    requests = t.requests.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+    own = t.submissions.join(requests.select("request_id"), "request_id", "left_semi")
+    jobs = own.where(F.col("transcript_id") != "").select("transcript_id").distinct()
+    # A job's start may lie in another request's submission of it.
+    shared = t.submissions.join(jobs, "transcript_id", "left_semi").select(*own.columns)
+    submissions = own.where(F.coalesce(F.col("transcript_id"), F.lit("")) == "").union(shared)
+    polls = t.polls.join(jobs, "transcript_id", "left_semi")
     ann = ops.annotate_requests(requests, t.uploads).select(
         "request_id", "http_status", "error_type", "error_code"
     )
-    fin = finalize(requests, t.submissions, t.polls).select(
+    fin = finalize(requests, submissions, polls).select(
         "request_id",
         F.col("http_status").alias("f_status"),
         F.col("error_type").alias("f_type"),
@@ -317,19 +325,10 @@ def backfill_day_to(spark: SparkSession, data_dir: str, day: _dt.date, out_dir:
         F.when(rejected, F.col("http_status")).otherwise(F.col("f_status")).alias("http_status"),
         F.when(rejected, F.col("error_type")).otherwise(F.col("f_type")).alias("error_type"),
         F.when(rejected, F.col("error_code")).otherwise(F.col("f_code")).alias("error_code"),
-        F.lit(day).alias("day"),
-    )
-    (
-        result.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(out_dir)
-    )
-    return (
-        spark.read.parquet(out_dir)
-        .where(F.col("day") == F.lit(day))
-        .select("request_id", "stage", "http_status", "error_type", "error_code")
     )
+    day_dir = f"{out_dir}/day={day.isoformat()}"
+    result.write.mode("overwrite").parquet(day_dir)
+    return spark.read.schema(result.schema).parquet(day_dir)
 
 
 def backfill_day(spark: SparkSession, data_dir: str, day: _dt.date | None = None) -> DataFrame:

@@ -257,26 +257,24 @@ def prepared_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_prepared(prepared: DataFrame, out_dir: str) -> tuple[str, str]:
+def write_prepared(prepared: DataFrame, out_dir: str) -> DataFrame:
     """Write payload rows and error rows as two tables in one pass.
 
     One write, partitioned by sink, so the request plan runs once; the two
     partition folders are the payload table and the error table. Overwrite
-    mode makes a rerun replace, not append.
+    mode makes a rerun replace, not append. Returns all rows as written with
+    their ``sink``; either table may be empty and then has no folder.
     """
     sink = F.when(F.col("http_status").isNull(), F.lit("payload")).otherwise(F.lit("error"))
     routed = balanced_for_write(prepared.select("*", sink.alias("sink")), "sink")
     routed.write.mode("overwrite").partitionBy("sink").parquet(out_dir)
-    return f"{out_dir}/sink=payload", f"{out_dir}/sink=error"
+    return prepared.sparkSession.read.schema(routed.schema).parquet(out_dir)
 
 
 def prepare_requests_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Turn every request into one payload or one classified error and write both tables."""
-    payload_dir, error_dir = write_prepared(prepared_outcomes(spark, data_dir), out_dir)
-    cols = ["request_id", "http_status", "error_type", "error_code", "payload"]
-    payloads = spark.read.parquet(payload_dir).select(*cols)
-    errors = spark.read.parquet(error_dir).select(*cols)
-    return payloads.unionByName(errors)
+    written = write_prepared(prepared_outcomes(spark, data_dir), out_dir)
+    return written.select("request_id", "http_status", "error_type", "error_code", "payload")
 
 
 def prepare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,10 +284,7 @@ def prepare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_outcomes_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Route each validated request to the payload table or the error table."""
     df = _annotated(spark, data_dir).select("request_id", "http_status", "error_type", "error_code")
-    payload_dir, error_dir = write_prepared(df, out_dir)
-    payloads = spark.read.parquet(payload_dir).select("request_id", F.lit("payload").alias("sink"))
-    errors = spark.read.parquet(error_dir).select("request_id", F.lit("error").alias("sink"))
-    return payloads.unionByName(errors)
+    return write_prepared(df, out_dir).select("request_id", "sink")
 
 
 def split_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

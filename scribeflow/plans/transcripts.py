@@ -73,17 +73,17 @@ def word_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 SEGMENT_COLUMNS = ["transcript_id", "segment_id", "seek", "start_s", "end_s", "text", "speaker", "source"]
 
 
-def write_segments(segs: DataFrame, out_dir: str) -> None:
-    """Write the flat segment table partitioned by UTC fetch date."""
+def write_segments(segs: DataFrame, out_dir: str) -> DataFrame:
+    """Write the flat segment table partitioned by UTC fetch date; returns it as written, with no rows if there are none."""
     from ..functions.timefmt import utc_date
 
     dated = segs.select(*SEGMENT_COLUMNS, utc_date(F.col("fetched_at")).alias("fetch_date"))
     balanced_for_write(dated, "fetch_date").write.mode("overwrite").partitionBy("fetch_date").parquet(out_dir)
+    return segs.sparkSession.read.schema(dated.schema).parquet(out_dir)
 
 
 def transcript_segments_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    write_segments(segments(spark, data_dir), out_dir)
-    return spark.read.parquet(out_dir).select(*SEGMENT_COLUMNS)
+    return write_segments(segments(spark, data_dir), out_dir).select(*SEGMENT_COLUMNS)
 
 
 def transcript_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..sources.audio import MANIFEST_COLUMNS, manifest
+from .common import MAX_FILE_AGE
 
 BINARY_FILE = StructType(
     [
@@ -35,6 +36,7 @@ def start_audio_manifest_stream(
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE)
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -29,6 +29,10 @@ def keyed_state_on_disk(spark: SparkSession) -> None:
             spark.conf.set(CHANGELOG_CHECKPOINTING, "true")
 
 
+#: By default a file source skips files a week older than the newest one.
+MAX_FILE_AGE = "36500d"
+
+
 def file_stream(
     spark: SparkSession,
     folder: str,
@@ -38,7 +42,7 @@ def file_stream(
 ) -> DataFrame:
     """A file-source stream with a fixed schema. The source records every file it
     has taken in its checkpoint, so a restart never reads a file twice."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)

@@ -136,19 +136,3 @@ class Tables:
     @property
     def responses(self) -> DataFrame:
         return self._read("transcript_responses")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy stage (JSON parsing) at least one partition per core.
-
-    A large log already arrives in many file splits and is left alone; a table
-    stored as a few large row groups would otherwise be parsed by a handful of
-    tasks, so it is spread round-robin (one small shuffle) first.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the input layout.
-        return df
-    return df if parts >= cores else df.repartition(cores)

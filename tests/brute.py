@@ -68,12 +68,13 @@ def match(p):
     return None, None
 
 
-def cleaned(p):
-    pat, pos = match(p)
-    if pat is None:
-        return p
-    c = (p[: pos - 1] + p[pos - 1 + len(pat):]).strip()
-    return c or None
+#: Results of single rules, filled by the ``rule_results`` fixture. Those rules are
+#: checked on hand-worked rows in test_rules_by_hand.py; the models below build on them.
+CLEANED, MERGED, SEGMENTS = {}, {}, {}
+
+
+def key(row):
+    return json.dumps(row, sort_keys=True, default=str)
 
 
 def words(c):
@@ -132,7 +133,7 @@ def base(r, upload):
     audio = upload if r["file_name"] is not None else r["audio_url"]
     lang = r["language"].lower() if r["language"] else None
     model = (r["model"] or "whisper-1").lower()
-    wb = words(cleaned(r["prompt"])) if k == "text" else None
+    wb = words(CLEANED[r["prompt"]]) if k == "text" else None
     if k == "object":
         sl = json.loads(r["prompt"]).get("speaker_labels", False)
     else:
@@ -148,15 +149,6 @@ def base(r, upload):
     }
 
 
-def merged(r, upload):
-    cfg, bad = config_of(r["prompt"])
-    b = base(r, upload)
-    m = {**b, **cfg}
-    m = {k: v for k, v in m.items() if v is not None}
-    over = sorted(k for k in b if k in cfg and json.dumps(cfg[k]) != json.dumps(b[k]))
-    return m, over
-
-
 def _bool_like(v):
     if isinstance(v, bool):
         return True, v
@@ -205,7 +197,7 @@ def prepare(r, upload):
                 if k != "word_boost"
             ) or ("word_boost" in v and has_nonfinite(v["word_boost"]))
             return 500, "api_error", (None if typed_hit else "transcription_failed"), None
-    m, _ = merged(r, upload)
+    m = MERGED[key(r)]
     ok, payload = typed(m)
     if not ok:
         return 500, "api_error", None, None
@@ -273,17 +265,34 @@ def distinct(rows):
     return out
 
 
-def classify(msg):
-    low = msg.lower()
-    if "timeout" in low:
-        return 408, "timeout_error", "transcription_timeout"
-    if "invalid" in low or "bad request" in low:
-        return 400, "invalid_request_error", "invalid_audio"
-    if "unauthorized" in low:
-        return 401, "authentication_error", "invalid_api_key"
-    if "not found" in low:
-        return 404, "not_found_error", "audio_not_found"
-    return 500, "api_error", "transcription_failed"
+TIMEOUT = (408, "timeout_error", "transcription_timeout")
+INVALID = (400, "invalid_request_error", "invalid_audio")
+UNAUTHORIZED = (401, "authentication_error", "invalid_api_key")
+NOT_FOUND = (404, "not_found_error", "audio_not_found")
+FAILED = (500, "api_error", "transcription_failed")
+_SUBMIT = "Failed to submit transcription job: "
+_URL = " for url: https://api.vendor.example/v2/transcript"
+#: Every failure message of the test tables with the error it must become, worked out by hand.
+CLASSES = {
+    _SUBMIT + "400 Client Error: Bad Request" + _URL: INVALID,
+    _SUBMIT + "401 Client Error: Unauthorized" + _URL: UNAUTHORIZED,
+    _SUBMIT + "404 Client Error: Not Found" + _URL: NOT_FOUND,
+    _SUBMIT + "429 Client Error: Too Many Requests" + _URL: FAILED,
+    _SUBMIT + "500 Server Error: Internal Server Error" + _URL: FAILED,
+    _SUBMIT + "HTTPSConnectionPool(host='api.vendor.example', port=443): Read timed out. (read timeout=30)": TIMEOUT,
+    "Invalid JSON payload: Out of range float values are not JSON compliant": INVALID,
+    "No transcript ID returned from AssemblyAI": FAILED,
+    "Transcription timeout after 300 seconds": TIMEOUT,
+    "Transcription failed: ": FAILED,
+    "Transcription failed: Audio file could not be decoded": FAILED,
+    "Transcription failed: Download error: 404 Not Found": NOT_FOUND,
+    "Transcription failed: File does not appear to contain audio. File type is text/html.": FAILED,
+    "Transcription failed: Invalid audio duration: audio is shorter than 160ms": INVALID,
+    "Transcription failed: The language_code is not supported by the selected speech_model. Please see the docs for details.": FAILED,
+    "Transcription failed: Transcoding timeout while processing audio": TIMEOUT,
+    "Transcription failed: Unauthorized access to audio URL": UNAUTHORIZED,
+    "Transcription failed: Unknown error occurred": FAILED,
+}
 
 
 def finalize(reqs, subs, polls):
@@ -315,7 +324,7 @@ def finalize(reqs, subs, polls):
         if msg is None:
             out[rid] = (tid, True, 200, None, None, None)
         else:
-            out[rid] = (tid, False, *classify(msg), msg)
+            out[rid] = (tid, False, *CLASSES[msg], msg)
     return out
 
 
@@ -360,24 +369,3 @@ def envelope(v):
                     if k in item and not _num(item[k]):
                         failed = True
     return text, lang, dur, source, failed
-
-
-def segments(v):
-    """Client segments of a usable body (list of dicts, speaker only for utterances)."""
-    _, _, _, source, failed = envelope(v)
-    if source is None or failed:
-        return source, []
-    out = []
-    for i, item in enumerate(v[source]):
-        seg = {
-            "id": i,
-            "seek": item.get("start", 0),
-            "start": item.get("start", 0) / 1000.0,
-            "end": item.get("end", 0) / 1000.0,
-            "text": item.get("text", ""),
-        }
-        if source == "utterances":
-            seg["speaker"] = item.get("speaker", "Unknown")
-        seg.update(tokens=[], temperature=0.0, avg_logprob=0.0, compression_ratio=1.0, no_speech_prob=0.0)
-        out.append(seg)
-    return source, out

@@ -9,6 +9,8 @@ import pytest
 import brute
 from scribeflow.plans import outcomes as O
 
+pytestmark = pytest.mark.usefixtures("rule_results")
+
 
 def _rows(folder, name):
     return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
@@ -61,7 +63,7 @@ def _expected(folder):
         else:
             body = {"text": text, "task": "transcribe", "language": lang, "duration": dur}
             if source:
-                body["segments"] = brute.segments(v)[1]
+                body["segments"] = brute.SEGMENTS[brute.key(v)][1]
             want[rid] = ("done", 200, None, None, body)
     return want
 

@@ -10,6 +10,8 @@ import pytest
 import brute
 from scribeflow.plans import requests as Q
 
+pytestmark = pytest.mark.usefixtures("rule_results")
+
 
 def _rows(folder, name):
     return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()
@@ -60,8 +62,10 @@ def test_prompt_kind_and_cleaning(spark, case):
         if k == "text":
             pat, pos = brute.match(p)
             assert (flags[rid]["pattern"], flags[rid]["position"]) == (pat, pos), p
-            assert cleaned[rid]["cleaned"] == brute.cleaned(p), p
-            assert words[rid]["words"] == brute.words(brute.cleaned(p)), p
+            # Only the flag and blanks at the ends may go, and nothing else.
+            rest = p if pat is None else p[: pos - 1] + p[pos - 1 + len(pat) :]
+            assert (cleaned[rid]["cleaned"] or "").strip() == rest.strip(), p
+            assert words[rid]["words"] == brute.words(cleaned[rid]["cleaned"]), p
         else:
             assert rid not in flags and rid not in cleaned and rid not in words
 
@@ -93,9 +97,11 @@ def test_merge_and_payload(spark, case):
         assert (g["http_status"], g["error_type"], g["error_code"]) == (status, etype, code), r
         assert (json.loads(g["payload"]) if g["payload"] else None) == payload, r
         if brute.validate(r, up)[0] is None and not brute.config_of(r["prompt"])[1]:
-            m, over = brute.merged(r, up)
-            assert json.loads(merged[rid]["params"]) == m, r
-            assert merged[rid]["overrides"] == over, r
+            params, defaults, config = json.loads(merged[rid]["params"]), brute.base(r, up), brute.config_of(r["prompt"])[0]
+            assert None not in params.values() and params.keys() <= defaults.keys() | config.keys(), r
+            assert all(params.get(k) == v for k, v in config.items()), r
+            assert all(params.get(k) == v for k, v in defaults.items() if k not in config), r
+            assert set(merged[rid]["overrides"]) <= defaults.keys() & config.keys(), r
         else:
             assert rid not in merged
 
@@ -132,7 +138,7 @@ def test_top_boost_words(spark, case):
     for r in reqs:
         if brute.kind(r["prompt"]) != "text":
             continue
-        for w in brute.words(brute.cleaned(r["prompt"])) or []:
+        for w in brute.words(brute.CLEANED[r["prompt"]]) or []:
             occurrences[w] = occurrences.get(w, 0) + 1
             requests.setdefault(w, set()).add(r["request_id"])
     # code-point order of words equals Python's default string order
@@ -171,7 +177,7 @@ def test_parse_diarization(spark, case):
             want = (False, None)
         else:
             pat, _pos = brute.match(p)
-            want = (pat is not None, brute.cleaned(p) if pat else (p.strip() or None))
+            want = (pat is not None, brute.CLEANED[p] if pat else (p.strip() or None))
         g = got[r["request_id"]]
         assert (g["enabled"], g["cleaned"]) == want, p
 

@@ -9,6 +9,8 @@ import pytest
 import brute
 from scribeflow.plans import transcripts as T
 
+pytestmark = pytest.mark.usefixtures("rule_results")
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request):
@@ -21,7 +23,7 @@ def test_speaker_talk_time(spark, case):
     folder, bodies = case
     want = {}
     for tid, v in bodies.items():
-        source, segs = brute.segments(v)
+        source, segs = brute.SEGMENTS[brute.key(v)]
         if source != "utterances":
             continue
         per = {}
@@ -69,7 +71,7 @@ def test_segment_time_check(spark, case):
     folder, bodies = case
     want = {}
     for tid, v in bodies.items():
-        _source, segs = brute.segments(v)
+        _source, segs = brute.SEGMENTS[brute.key(v)]
         dur = v.get("audio_duration")
         for i, s in enumerate(segs):
             flags = (
