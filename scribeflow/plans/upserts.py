@@ -1,34 +1,39 @@
 """Keyed state tables kept current by merging batches of the logs.
 
-Each merge reads the newest committed version of the table, folds one batch in
-with an idempotent rule (min / max / set union), and writes the next version.
-The transcript store's set of seen fetches only grows, so it is kept instead as
-one folder per batch, partitioned by fetch day, and a merge touches only the
-days in its batch.
+The job state is kept as the changes each batch brings: starts of jobs and
+terminal polls. A merge appends its batch's changes and reads nothing; readers
+decide each job from all of them, and compaction folds them into one version.
+The transcript store reads its newest committed version, folds one batch in with
+an idempotent rule (max / set union), and writes the next version; its set of
+seen fetches only grows, so it is kept as one folder per batch, partitioned by
+fetch day, and a merge touches only the days in its batch.
 Applying a batch twice, or rerunning after a stop, gives the same table; a
 late row only ever replaces a stored row when it wins under the same rule.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from ..functions.timefmt import utc_date
 from ..operators import transcripts as T
 from ..operators.attempts import job_starts
-from ..operators.jobs import bound_of, is_terminal_poll
+from ..operators.jobs import decide, is_terminal_poll
 from ..storage import balanced_for_write, fresh_dir
-from ..streaming.common import current_version, path_exists, read_current, write_batch, write_next
+from ..streaming.common import committed_versions, current_version, path_exists, read_current, write_batch, write_next
 from ..tables import Tables
 
-JOB_STATE = StructType(
+#: A change is the start of a job, or a terminal poll, which has no start.
+JOB_CHANGES = StructType(
     [
         StructField("transcript_id", StringType()),
         StructField("start", TimestampType()),
-        StructField("decided_at", TimestampType()),
-        StructField("rank", LongType()),
+        StructField("polled_at", TimestampType()),
         StructField("status", StringType()),
         StructField("error", StringType()),
     ]
@@ -36,76 +41,78 @@ JOB_STATE = StructType(
 
 
 def merge_poll_batch(spark: SparkSession, state_dir: str, submissions: DataFrame, polls_batch: DataFrame) -> int:
-    """Fold one batch of polls into the job state table; returns the new version.
+    """Add one batch of submissions and polls to the job state; returns its version.
 
-    Per job the table keeps its start and its earliest terminal poll inside the
-    polling bound (ties resolved to 'error'), so merging is a per-key min.
+    Either log may run ahead of the other: a terminal poll of a job not yet
+    submitted is kept, and a later submission that moves a job's start changes
+    which polls count. So the state holds what decides a job, not the decision.
     """
-    version = current_version(spark, state_dir)
-    old = read_current(spark, state_dir, JOB_STATE)
     starts = job_starts(submissions).select("transcript_id", "start")
-    terminal = polls_batch.where(is_terminal_poll()).select("transcript_id", "polled_at", "status", "error")
-    in_window = (F.col("polled_at") >= F.col("start")) & (F.col("polled_at") < bound_of(F.col("start")))
-    cands = (
-        starts.join(terminal, "transcript_id")
-        .where(in_window)
-        .select(
-            "transcript_id",
-            "start",
-            F.col("polled_at").alias("decided_at"),
-            F.when(F.col("status") == "error", F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("rank"),
-            "status",
-            "error",
-        )
-    )
-    seeds = starts.select(
-        "transcript_id",
-        "start",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in JOB_STATE.fields[2:]],
-    )
-    rows = old.unionByName(cands).unionByName(seeds)
-    best = F.min(
-        F.when(F.col("decided_at").isNotNull(), F.struct("decided_at", "rank", "status", "error"))
-    )
-    merged = rows.groupBy("transcript_id").agg(F.max("start").alias("start"), best.alias("b")).select(
-        "transcript_id",
-        "start",
-        F.col("b.decided_at").alias("decided_at"),
-        F.col("b.rank").alias("rank"),
-        F.col("b.status").alias("status"),
-        F.col("b.error").alias("error"),
-    )
+    terminal = polls_batch.where(is_terminal_poll()).select("transcript_id", "polled_at", "status", "error").distinct()
+    changes = starts.unionByName(terminal, allowMissingColumns=True)
+    version = current_version(spark, f"{state_dir}/changes")
     new_version = 0 if version is None else version + 1
-    write_next(merged, state_dir, new_version)
+    write_next(changes, f"{state_dir}/changes", new_version)
     return new_version
 
 
+def _job_changes(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The newest compacted version and all changes after it."""
+    compacted = current_version(spark, f"{state_dir}/compacted")
+    after = -1 if compacted is None else compacted
+    paths = [f"{state_dir}/changes/v={v}" for v in committed_versions(spark, f"{state_dir}/changes") if v > after]
+    if compacted is not None:
+        paths.append(f"{state_dir}/compacted/v={compacted}")
+    return spark.read.schema(JOB_CHANGES).parquet(*paths) if paths else spark.createDataFrame([], JOB_CHANGES)
+
+
+def _latest_starts(changes: DataFrame) -> DataFrame:
+    return changes.where("start is not null").groupBy("transcript_id").agg(F.max("start").alias("start"))
+
+
+def compact_job_state(spark: SparkSession, state_dir: str) -> None:
+    """Fold all changes so far into one version, so that readers open fewer files."""
+    version = current_version(spark, f"{state_dir}/changes")
+    if version is None or version == current_version(spark, f"{state_dir}/compacted"):
+        return
+    changes = _job_changes(spark, state_dir)
+    polls = changes.where("start is null").distinct()
+    write_next(_latest_starts(changes).unionByName(polls, allowMissingColumns=True), f"{state_dir}/compacted", version)
+
+
 def read_job_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    df = read_current(spark, state_dir, JOB_STATE)
-    return df.select(
-        "transcript_id",
-        F.coalesce(F.col("status"), F.lit("timeout")).alias("outcome"),
-        "decided_at",
-        F.when(F.col("status") == "error", F.col("error")).alias("error"),
-    )
+    """The outcome of every submitted job, by all batches merged so far."""
+    changes = _job_changes(spark, state_dir)
+    starts = _latest_starts(changes).withColumn("request_id", F.lit(None).cast("bigint"))
+    polls = changes.where("start is null").withColumn("poll_error", F.lit(None).cast("string"))
+    return decide(starts, polls).select("transcript_id", "outcome", "decided_at", "error")
+
+
+def _weeks(df: DataFrame, ts: str) -> list:
+    """The Mondays (UTC) of the weeks that ``ts`` falls in: a handful of dates; None stands for rows without a time."""
+    monday = F.date_trunc("week", utc_date(F.col(ts))).cast("date")
+    return [r[0] for r in df.select(monday.alias("w")).distinct().orderBy("w").collect()]
+
+
+def _of_week(df: DataFrame, ts: str, monday) -> DataFrame:
+    """The rows of one week, by a time range that file statistics can prune."""
+    if monday is None:
+        return df.where(F.col(ts).isNull())
+    first, end = (F.lit(f"{day} 00:00:00+00:00").cast("timestamp") for day in (monday, monday + timedelta(days=7)))
+    return df.where((F.col(ts) >= first) & (F.col(ts) < end))
 
 
-def _weekly_slices(df: DataFrame, ts: str):
-    """Arrival batches: the distinct UTC weeks of ``ts`` (a handful of scalars, one
-    small aggregation) and the column that assigns a row to its week."""
-    week = F.date_trunc("week", utc_date(F.col(ts)).cast("timestamp"))
-    return [r[0] for r in df.select(week.alias("w")).distinct().orderBy("w").collect()], week
+def _weekly_slices(df: DataFrame, ts: str) -> Iterator[DataFrame]:
+    """Arrival batches: the rows of each week of ``ts``."""
+    for monday in _weeks(df, ts):
+        yield _of_week(df, ts, monday)
 
 
 def job_state_upsert_to(spark: SparkSession, data_dir: str, state_dir: str) -> DataFrame:
-    """Merge the poll log week by week of arrival (received_at) into the job state table."""
+    """Merge both logs week by week into the job state: polls by arrival, submissions by their time."""
     t = Tables(spark, data_dir)
-    polls = t.polls
-    weeks, week = _weekly_slices(polls, "received_at")
-    for w in weeks:
-        merge_poll_batch(spark, state_dir, t.submissions, polls.where(week == F.lit(w)))
-    if not weeks:
-        merge_poll_batch(spark, state_dir, t.submissions, polls.limit(0))
+    for monday in sorted({*_weeks(t.polls, "received_at"), *_weeks(t.submissions, "submitted_at")}, key=str):
+        merge_poll_batch(spark, state_dir, _of_week(t.submissions, "submitted_at", monday), _of_week(t.polls, "received_at", monday))
     return read_job_state(spark, state_dir)
 
 
@@ -210,9 +217,8 @@ def read_transcript_store(spark: SparkSession, store_dir: str) -> DataFrame:
 def transcript_store_upsert_to(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     """Merge the fetch log week by week of fetched_at into the transcript store."""
     responses = Tables(spark, data_dir).responses
-    weeks, week = _weekly_slices(responses, "fetched_at")
-    for i, w in enumerate(weeks):
-        merge_fetch_batch(spark, store_dir, responses.where(week == F.lit(w)), str(i))
+    for i, batch in enumerate(_weekly_slices(responses, "fetched_at")):
+        merge_fetch_batch(spark, store_dir, batch, str(i))
     return read_transcript_store(spark, store_dir)
 
 
