@@ -10,8 +10,8 @@ below 1 in 100,000; pairs that meet are confirmed on their full sets.
 Documents with the same set are one node. Comparing all members of a bucket would
 grow with its square, so first each is compared with the most central one, links
 are joined to components, and then only members of different components are
-compared. Most of those pairs are ruled out before any set is read: by signature
-bits, and because a pair has no rare shingle in common unless it is on the short
+compared. Most of those pairs are ruled out before any set is read: by sizes and
+signatures, and because a pair has no rare shingle in common unless it is on the short
 list of the nodes that hold one.
 Buckets, links and components stay distributed tables in the shared work folder.
 
@@ -30,14 +30,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scribeflow import storage
-from scribeflow.llm.texts import Words, annotate, mix
+from scribeflow.llm.texts import Words, annotate, mix, slices
 
 SHINGLE_WORDS = 5
 PERCENT = 75
 CHUNKS, CHUNK = 12, 5
-#: Of the 240 signature bits, linked pairs differ in about 30 with a deviation
-#: of 8; pairs that differ in more than this are not looked at further.
-MOST_BITS = 72
+#: Linked pairs differ in at most 15 of the 60 minima on average; beyond this
+#: (a chance of 1 in a million at exactly 75 %) a pair is not looked at further.
+MOST_APART = 31
+_LOWEST_OF_FOUR = 0x111111111111111
+#: Bits of the filter that tells which texts to read again, 8 MB. Beyond some
+#: hundred million candidates it lets most texts pass, which costs time only.
+FILTER_BITS = 1 << 26
 #: Shingles of at most so many nodes are rare: all pairs of their nodes are listed.
 RARE = 12
 _BITS = [f"bits{k}" for k in range(4)]
@@ -67,6 +71,19 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each fingerprint of a sorted set, byte plane by byte plane: the first planes compress well."""
+    return np.ascontiguousarray(shingles.view(np.uint8).reshape(-1, 8)[:, :1:-1].T).tobytes()
+
+
+def _unpacked(value: pa.BinaryScalar) -> np.ndarray:
+    """The sorted 48-bit fingerprints; two different shingles of a pair agree with a chance of about 1 in 10^8 for texts of a thousand words."""
+    planes = np.frombuffer(value.as_buffer(), np.uint8).reshape(6, -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, 5::-1] = planes.T
+    return out.view(np.int64).ravel()
+
+
 def _sign(column: pa.Array) -> list:
     out = []
     for shingles in shingle_sets(column):
@@ -83,11 +100,6 @@ def _sign(column: pa.Array) -> list:
     return list(zip(*out, strict=True))
 
 
-def _sets(column: pa.Array) -> list:
-    sets = shingle_sets(column)
-    return [[_node(s) if len(s) else None for s in sets], [s.tobytes() for s in sets]]
-
-
 def _written(df: DataFrame, purpose: str) -> DataFrame:
     """The rows as a table in the shared folder: later steps read them back instead of computing them anew."""
     spark = df.sparkSession
@@ -96,8 +108,44 @@ def _written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _far(a: str, b: str) -> Column:
-    return reduce(Column.__add__, (F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in _BITS))
+def _sets_of(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``node`` and full set (``shingles``) of at least the ``chosen`` documents.
+
+    Texts are not shuffled to find the chosen ones: a filter of fixed size, sent
+    to every task, tells them apart from nearly all others.
+    """
+    bit = chosen.select(F.pmod("doc_key", F.lit(FILTER_BITS)).alias("bit"))
+    words = bit.groupBy(F.shiftright("bit", 5).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 as int))")).alias("bits"))
+    found = words.toArrow()
+    bits = np.zeros(FILTER_BITS >> 5, np.uint32)
+    bits[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    sent = keyed.sparkSession.sparkContext.broadcast(bits)
+
+    def read(batches):
+        for batch in batches:
+            at = batch.column("doc_key").to_numpy() % FILTER_BITS
+            wanted = batch.filter(pa.array(sent.value[at >> 5] >> (at & 31).astype(np.uint32) & 1 == 1))
+            for part in slices(wanted, "text"):
+                sets = [s for s in shingle_sets(part.column("text")) if len(s)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([_node(s) for s in sets], pa.int64()), pa.array([_packed(s) for s in sets], pa.binary())], names=["node", "shingles"]
+                )
+
+    texts = keyed.select("doc_key", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(read, "node long, shingles binary")
+
+
+def _may_link(a: str, b: str) -> Column:
+    """Whether sizes and signatures leave a link possible: the minima that differ are told by the four bits kept of each."""
+
+    def differing(x: str) -> Column:
+        bits = F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))
+        bits = bits.bitwiseOR(F.shiftright(bits, 1))
+        bits = bits.bitwiseOR(F.shiftright(bits, 2))
+        return F.bit_count(bits.bitwiseAND(F.lit(_LOWEST_OF_FOUR)))
+
+    alike = 100 * F.least(f"{a}.size", f"{b}.size") >= PERCENT * F.greatest(f"{a}.size", f"{b}.size")
+    return alike & (reduce(Column.__add__, map(differing, _BITS)) <= MOST_APART)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -107,7 +155,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             keep = []
             for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
-                one, other = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
+                one, other = _unpacked(one), _unpacked(other)
                 small, large = sorted((one, other), key=len)
                 at = np.minimum(np.searchsorted(large, small), len(large) - 1)
                 common = int((large[at] == small).sum())
@@ -125,7 +173,7 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
     def each(batches):
         for batch in batches:
             for node, shingles in zip(batch.column("node").to_pylist(), batch.column("shingles"), strict=True):
-                shingles = np.frombuffer(shingles.as_buffer(), np.int64)
+                shingles = _unpacked(shingles)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(shingles), node)), pa.array(shingles)], names=["node", "shingle"])
 
     met = sets.select("node", "shingles").mapInArrow(each, "node long, shingle long")
@@ -164,21 +212,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     # One copy of each set is indexed, however many there are.
     indexed = signed.join(nodes.select("doc_key"), "doc_key", "left_semi").select("node", F.explode("keys").alias("key"))
-    shared = indexed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Counting nodes, not rows, reads the same columns as the join below, so both use one shuffle.
+    shared = indexed.groupBy("key").agg(F.count("node").alias("n")).where("n > 1")
     members = _written(indexed.join(shared, "key").distinct(), "buckets")
 
     linked_nodes = members.select("node").distinct()
     chosen = _written(nodes.join(linked_nodes, "node", "left_semi"), "candidates")
-    texts = keyed.join(chosen.select("doc_key"), "doc_key", "left_semi")
-    set_fields = [T.StructField("node", longs), T.StructField("shingles", T.BinaryType())]
-    sets = _written(annotate(texts, [], set_fields, lambda: _sets).dropDuplicates(["node"]), "shingle-sets")
+    sets = _written(_sets_of(keyed, chosen).dropDuplicates(["node"]), "shingle-sets")
     bits = chosen.select("node", "size", F.struct(*_BITS, "size").alias("s"))
 
     def near(pairs: DataFrame) -> DataFrame:
         with_bits = pairs.join(bits.select(F.col("node").alias("a"), F.col("s").alias("sa")), "a")
         other = bits.select(F.col("node").alias("other"), F.col("s").alias("sb"))
-        alike = 100 * F.least("sa.size", "sb.size") >= PERCENT * F.greatest("sa.size", "sb.size")
-        return with_bits.join(other, (F.col("b") == F.col("other")) & alike & (_far("sa", "sb") <= MOST_BITS)).select("a", "b")
+        return with_bits.join(other, (F.col("b") == F.col("other")) & _may_link("sa", "sb")).select("a", "b")
 
     # The least changed copy meets the most others in the most buckets.
     weights = members.groupBy("node").agg(F.sum("n").alias("weight"))
@@ -202,7 +248,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = (F.col("a.component") != F.col("b.component")) & ((F.col("b.component") == F.col("b.main")) | (F.col("a.node") < F.col("b.node")))
     most = F.least("a.common", "b.common")
     enough = 100 * most >= PERCENT * (F.col("a.size") + F.col("b.size") - most)
-    across = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & enough & (_far("a.s", "b.s") <= MOST_BITS))
+    across = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & enough & _may_link("a.s", "b.s"))
     across = across.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
     more = _confirmed(across.union(near(sharing)).distinct(), sets)
     groups = components(links.union(more))
