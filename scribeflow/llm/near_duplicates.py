@@ -242,13 +242,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rare = _written(_rare_shingles(sets.join(open_members.select("node").distinct(), "node", "left_semi")), "rare-shingles")
     held = rare.select(F.explode("nodes").alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("rare"))
     open_members = open_members.join(held, "node", "left").withColumn("common", F.col("size") - F.coalesce("rare", F.lit(0)))
+    # A pair may meet in many buckets; it is listed in the first that it shares.
+    open_members = open_members.join(open_members.groupBy("node").agg(F.collect_list("key").alias("keys")), "node")
     sharing = rare.where("size(nodes) > 1").select("nodes").distinct().select(F.explode("nodes").alias("a"), "nodes")
     sharing = sharing.select("a", F.explode("nodes").alias("b")).where("a < b").distinct()
     a, b = open_members.where("component != main").alias("a"), open_members.alias("b")
     apart = (F.col("a.component") != F.col("b.component")) & ((F.col("b.component") == F.col("b.main")) | (F.col("a.node") < F.col("b.node")))
     most = F.least("a.common", "b.common")
     enough = 100 * most >= PERCENT * (F.col("a.size") + F.col("b.size") - most)
-    across = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & enough & _may_link("a.s", "b.s"))
+    first = F.col("a.key") == F.array_min(F.array_intersect("a.keys", "b.keys"))
+    across = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & enough & _may_link("a.s", "b.s") & first)
     across = across.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
     more = _confirmed(across.union(near(sharing)).distinct(), sets)
     groups = components(links.union(more))
