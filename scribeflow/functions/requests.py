@@ -54,19 +54,27 @@ def output_format(fmt: Column) -> Column:
     return F.when(fmt == F.lit("text"), F.lit("text")).otherwise(F.lit("json"))
 
 
-def auth_status(authorization: Column) -> Column:
-    """'missing_authorization', 'invalid_authorization' or 'ok'; never exposes the key."""
-    key = F.when(
+def _api_key(authorization: Column) -> Column:
+    return F.when(
         authorization.startswith(BEARER_PREFIX),
         F.substring(authorization, len(BEARER_PREFIX) + 1, 1 << 30),
     ).otherwise(authorization)
+
+
+def auth_status(authorization: Column) -> Column:
+    """'missing_authorization', 'invalid_authorization' or 'ok'; never exposes the key."""
     return (
         F.when(authorization.isNull() | (authorization == F.lit("")), F.lit("missing_authorization"))
-        .when(key == F.lit(""), F.lit("invalid_authorization"))
+        .when(_api_key(authorization) == F.lit(""), F.lit("invalid_authorization"))
         .otherwise(F.lit("ok"))
     )
 
 
+def client_digest(authorization: Column) -> Column:
+    """SHA-256 of the API key in hexadecimal, to tell clients apart; NULL without a valid key."""
+    return F.when(auth_status(authorization) == "ok", F.sha2(_api_key(authorization), 256))
+
+
 def is_audio_url(url: Column) -> Column:
     """http(s) scheme (case-sensitive) and an audio extension or 'audio' anywhere, any case."""
     low = F.lower(url)

@@ -236,6 +236,31 @@ def daily_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def client_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC arrival day and client: requests by outcome and seconds of audio transcribed.
+
+    Clients are told by a digest of their key; requests without a valid key count
+    under a NULL client.
+    """
+    t = Tables(spark, data_dir)
+    who = t.requests.select(
+        "request_id", utc_date(F.col("received_at")).alias("day"), R.client_digest(F.col("authorization")).alias("client")
+    )
+    stages = _request_outcomes(spark, data_dir).select("request_id", "stage")
+    jobs = finalize(t.requests, t.submissions, t.polls).where("ok").select("request_id", "transcript_id")
+    audio = jobs.join(envelopes(spark, data_dir).select("transcript_id", "duration"), "transcript_id")
+    df = who.join(stages, "request_id").join(audio.select("request_id", "duration"), "request_id", "left")
+    done = F.col("stage") == "done"
+    return df.groupBy("day", "client").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(done).alias("done"),
+        F.count_if(F.col("stage").isin("failed", "broken")).alias("failed"),
+        F.count_if(F.col("stage") == "rejected").alias("rejected"),
+        F.count_if(F.col("stage") == "pending").alias("pending"),
+        F.sum(F.when(done, F.coalesce(F.col("duration").cast("double"), F.lit(0.0))).otherwise(0.0)).alias("audio_s"),
+    )
+
+
 def error_codes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _request_outcomes(spark, data_dir)
     grouped = df.groupBy(
