@@ -4,16 +4,19 @@ Three patterns catch assignments to words like ``token``, access keys and long
 hexadecimal strings. Beyond them, every unbroken string of 20 or more key
 characters is scored by two first-order Markov models of characters, one of
 random strings and one of ordinary identifiers; a high log-likelihood ratio marks
-a ``random`` span. The models learn from a bounded sample of documents, in which
-strings inside pattern matches are labelled random and the others ordinary.
+a ``random`` span. All documents are searched for strings to learn from: those
+inside pattern matches are labelled random, the others ordinary, and a bounded
+sample is drawn from each of the two, so that rare secrets are learned from too.
 
-Null and empty texts have no spans. With no labelled random string in the sample
+Null and empty texts have no spans. With no labelled random string in any document
 only the patterns apply. Positions count code points; texts are read whole.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scribeflow import storage
 from scribeflow.llm.texts import annotate
 
 #: Kinds of spans with their pattern, the group that must be long enough, and its least length.
@@ -32,7 +36,9 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "random"]
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-SAMPLE_DOCUMENTS = 4000
+#: Strings of each label that the models learn from, and how much of a longer one.
+SAMPLE_STRINGS = 10_000
+SAMPLE_CHARACTERS = 1000
 
 SPANS = T.ArrayType(
     T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("kind", T.StringType())])
@@ -84,27 +90,37 @@ class RandomnessModel:
         return model
 
 
-def learn_randomness(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> RandomnessModel | None:
-    """Trains on the strings of at most ``documents`` documents, chosen by a hash of their id."""
-    order = F.xxhash64("doc_id")
-    chosen = docs.select("doc_id").distinct().orderBy(order, "doc_id").limit(documents)
-
-    def strings(column: pa.Array) -> list:
-        out = []
-        for text in column.to_pylist():
-            spans = pattern_spans(text)
-            caught = [m[0] for start, end, _ in spans for m in re.finditer(r"[A-Za-z0-9+/_=-]{16,}", text[start:end])]
-            out.append(([*caught], [text[a:b] for a, b in _other_strings(text, spans)]))
-        return list(zip(*out, strict=True))
-
-    fields = [T.StructField(x, T.ArrayType(T.StringType())) for x in ("random", "ordinary")]
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    labelled = annotate(sample, [], fields, lambda: strings)
-    each = labelled.select(F.explode("random").alias("s"), F.lit(True).alias("random")).union(
-        labelled.select(F.explode("ordinary").alias("s"), F.lit(False).alias("random"))
-    )
-    rows = each.distinct().orderBy("s", "random").collect()  # bounded by the sample
-    return RandomnessModel.train([r.s for r in rows], [r.random for r in rows])
+def _rank(string: str) -> tuple[int, str]:
+    return zlib.crc32(string.encode("ascii")), string
+
+
+def learn_randomness(docs: DataFrame, most: int = SAMPLE_STRINGS) -> RandomnessModel | None:
+    """Trains on at most ``most`` random and as many ordinary strings, drawn by checksum from all documents."""
+    spark = docs.sparkSession
+
+    def draw(batches):
+        drawn = {True: set(), False: set()}
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                spans = pattern_spans(text)
+                drawn[True].update(m[0][:SAMPLE_CHARACTERS] for a, b, _ in spans for m in re.finditer(r"[A-Za-z0-9+/_=-]{16,}", text[a:b]))
+                drawn[False].update(text[a:b][:SAMPLE_CHARACTERS] for a, b in _other_strings(text, spans))
+                for label, strings in drawn.items():
+                    if len(strings) > 2 * most:
+                        drawn[label] = set(heapq.nsmallest(most, strings, key=_rank))
+        for label, strings in drawn.items():
+            lowest = heapq.nsmallest(most, strings, key=_rank)
+            yield pa.RecordBatch.from_arrays([pa.array(lowest, pa.string()), pa.array([label] * len(lowest), pa.bool_())], names=["s", "random"])
+
+    path = storage.fresh_dir(spark, "key-strings")
+    docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(draw, "s string, random boolean").write.parquet(path)
+    strings, labels = [], []
+    for label in (True, False):
+        found = spark.read.schema("s string, random boolean").parquet(path).where(F.col("random") == label).select("s").distinct()
+        rows = found.orderBy(F.crc32(F.col("s").cast("binary")), "s").limit(most).collect()
+        strings += [r.s for r in rows]
+        labels += [label] * len(rows)
+    return RandomnessModel.train(strings, labels)
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:

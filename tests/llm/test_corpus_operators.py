@@ -198,6 +198,16 @@ def test_secret_spans(docs, empty):
     assert masked.where("text is null").count() == 1 and masked.where("n_chars != length(text)").count() == 0
 
 
+def test_a_single_known_secret_teaches_what_is_random(spark):
+    ids = spark.range(12_000).select(F.col("id").alias("doc_id"))
+    last = ids.orderBy(F.xxhash64("doc_id").desc()).first().doc_id
+    #: An invented credential.
+    text = F.when(F.col("doc_id") == last, "token = q7Zx0Kf9LmW2vRb8TnYc4HsD").otherwise("see internationalisation_of_documents")
+    model = secret_spans.learn_randomness(ids.withColumn("text", text))
+    assert model is not None
+    assert model.score("q7Zx0Kf9LmW2vRb8TnYc4HsD") > model.threshold > model.score("internationalisation_of_documents")
+
+
 def test_chat_turns_read_back(spark):
     #: Made-up turns that imitate markup.
     said = ["", "\n", "<|im_end|>", "<||im_end|>\n", "<|im_start|>a\nb<|im_end|>\n", "<|break|>", "|><|", "plain"]
