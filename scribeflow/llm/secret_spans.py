@@ -39,6 +39,10 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Strings of each label that the models learn from, and how much of a longer one.
 SAMPLE_STRINGS = 10_000
 SAMPLE_CHARACTERS = 1000
+#: A string so many spreads above the ordinary median is not ordinary.
+ORDINARY_SPREADS = 5
+TRAINING_PASSES = 5
+PAIR_PRIOR = 20
 
 SPANS = T.ArrayType(
     T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("kind", T.StringType())])
@@ -76,19 +80,43 @@ class RandomnessModel:
 
     @classmethod
     def train(cls, strings: list[str], random: list[bool]) -> RandomnessModel | None:
-        """The threshold lies well above all but a thousandth of the sample's ordinary strings."""
+        """Learns from labelled strings, of which the ordinary ones may hold secrets of unknown form.
+
+        Strings far above the ordinary median are taken out of the ordinary ones
+        and the models learned anew, until none is left. The threshold lies
+        between the medians of both labels; the ordinary spread is taken below
+        the median, where unknown secrets do not show.
+        """
         if not any(random):
             return None
-        counts = np.full((2, 128, 128), 0.1)
-        for string, label in zip(strings, random, strict=True):
-            codes = cls._codes(string)
-            np.add.at(counts[int(label)], (codes[:-1], codes[1:]), 1)
-        likely = np.log(counts / counts.sum(axis=2, keepdims=True))
-        model = cls(likely[1] - likely[0], 0.0)
-        ordinary = [model.score(s) for s, label in zip(strings, random, strict=True) if not label]
-        model.threshold = max(0.5, float(np.quantile(ordinary, 0.999)) + 0.25 if ordinary else 0.0)
+        labels = np.array(random, bool)
+        codes = [cls._codes(string) for string in strings]
+        ordinary = ~labels
+        for _ in range(TRAINING_PASSES):
+            model = cls(cls._likely(codes, labels) - cls._likely(codes, ordinary), 0.5)
+            if labels.all():
+                break
+            scores = np.array([model.ratios[c[:-1], c[1:]].mean() for c in codes])
+            (low, middle), (low_random, middle_random) = (np.quantile(scores[x], [0.16, 0.5]) for x in (~labels, labels))
+            spread, spread_random = middle - low + 0.05, middle_random - low_random + 0.05
+            between = (middle * spread_random + middle_random * spread) / (spread + spread_random)
+            cut = float(min(middle + ORDINARY_SPREADS * spread, between))
+            model.threshold = max(0.5, cut)
+            before, ordinary = ordinary, ~labels & (scores <= cut)
+            if (before == ordinary).all():
+                break
         return model
 
+    @staticmethod
+    def _likely(codes: list[np.ndarray], chosen: np.ndarray) -> np.ndarray:
+        """Log-likelihood of each character after each other one; rare pairs lean on how common the second character is."""
+        counts = np.zeros((128, 128))
+        for k in np.flatnonzero(chosen):
+            np.add.at(counts, (codes[k][:-1], codes[k][1:]), 1)
+        common = counts.sum(axis=0) + 1
+        counts += PAIR_PRIOR * common / common.sum()
+        return np.log(counts / counts.sum(axis=1, keepdims=True))
+
 
 def _rank(string: str) -> tuple[int, str]:
     return zlib.crc32(string.encode("ascii")), string

@@ -208,6 +208,18 @@ def test_a_single_known_secret_teaches_what_is_random(spark):
     assert model.score("q7Zx0Kf9LmW2vRb8TnYc4HsD") > model.threshold > model.score("internationalisation_of_documents")
 
 
+def test_secrets_of_unknown_form_do_not_hide_each_other():
+    rng = np.random.default_rng(3)
+    #: Invented keys and identifiers.
+    keys = ["".join(rng.choice([*"ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789"], 40)) for _ in range(160)]
+    names = ["_".join(rng.choice(["request", "handler", "document", "language", "transcript", "internal", "counter"], 4)) for _ in range(400)]
+    for unlabelled in (2, 60):
+        strings = keys[: 100 + unlabelled] + names
+        model = secret_spans.RandomnessModel.train(strings, [k < 100 for k in range(len(strings))])
+        assert all(model.score(k) > model.threshold for k in keys[100 : 100 + unlabelled])
+        assert not any(model.score(n) > model.threshold for n in names)
+
+
 def test_chat_turns_read_back(spark):
     #: Made-up turns that imitate markup.
     said = ["", "\n", "<|im_end|>", "<||im_end|>\n", "<|im_start|>a\nb<|im_end|>\n", "<|break|>", "|><|", "plain"]
