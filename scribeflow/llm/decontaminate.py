@@ -9,7 +9,8 @@ of text, each a pass over the documents, so a task's share of memory is bounded
 however large the benchmark is.
 
 A null or empty document has no words and is clean; null, empty and repeated
-items are harmless, and an item's id counts once per document.
+texts of items are harmless, and an item's id counts once per document. Passages
+of an item without an id are found too; only the list of ids leaves it out.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.Struct
 class WindowSet:
     """The windows of some benchmark items: sorted fingerprints, words and item ids."""
 
-    def __init__(self, items: list[tuple[str, str]], size: int = WINDOW_WORDS):
+    def __init__(self, items: list[tuple[str | None, str]], size: int = WINDOW_WORDS):
         found: dict[int, dict[int, dict[bytes, set]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
         words = Words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC, lower=True)
         lengths = np.minimum(words.per_row, size)
@@ -78,7 +79,7 @@ def _scanner(windows: WindowSet):
                         spans[row][-1]["end"] = max(spans[row][-1]["end"], first + length)
                     else:
                         spans[row].append({"start": first, "end": first + length})
-                    items[row] |= ids
+                    items[row] |= ids - {None}
         return [words.per_row, spans, [sorted(x) for x in items]]
 
     return scan
@@ -105,7 +106,7 @@ def find_benchmark_passages(
     for block in range(blocks):
         # Each block is a bounded part of the benchmark, so it may be sent whole.
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
-        sent = spark.sparkContext.broadcast(WindowSet([(r.id, r.text) for r in rows if r.id is not None], window_words))
+        sent = spark.sparkContext.broadcast(WindowSet([(r.id, r.text) for r in rows], window_words))
         if out is None:
             held = docs.select(F.struct(*keep).alias("kept"), "text")
             out = annotate(held, ["kept"] + ["text"] * (blocks > 1), fields, lambda sent=sent: _scanner(sent.value))

@@ -128,6 +128,17 @@ def test_benchmark_passages(spark, docs, empty, block_bytes):
     assert decontaminate.without_contaminated(docs, benchmark).columns == docs.columns
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 60])
+def test_passages_of_items_without_id(spark, block_bytes):
+    passage = "a passage of ten words that nobody should train on"
+    docs = spark.createDataFrame([(1, f"before {passage} after"), (2, "clean")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, passage), (7, "before"), (8, "absent words")], "item_id long, text string")
+    found = decontaminate.find_benchmark_passages(docs, benchmark, block_bytes=block_bytes).collect()
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in found} == {1: (11, ["7"]), 2: (0, [])}
+    unnamed = benchmark.where("item_id is null")
+    assert [r.doc_id for r in decontaminate.without_contaminated(docs, unnamed).collect()] == [2]
+
+
 def test_quality_measures(docs, empty):
     for r in perplexity_bands.measure_quality(docs, ("text",)).collect():
         text = r.text or ""
