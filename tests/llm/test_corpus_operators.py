@@ -152,6 +152,19 @@ def test_quality_measures(docs, empty):
     assert perplexity_bands.judge_quality(empty).count() == 0
 
 
+def test_a_large_source_of_noise_does_not_set_the_band(spark):
+    rng = np.random.default_rng(5)
+    letters = [*"abcdefghijklmnopqrstuvwxyz"]
+    known = ["".join(rng.choice(["ta", "re", "mi", "so", "len"], 3)) for _ in range(120)]
+    #: Made-up prose of six sources, and made-up noise of a seventh with over a third of all documents.
+    prose = [(k, " ".join(rng.choice(known, 100)), f"site{k % 6}") for k in range(150)]
+    noise = [(k, " ".join("".join(rng.choice(letters, 7)) for _ in range(100)), "noise") for k in range(150, 240)]
+    docs = spark.createDataFrame(prose + noise, "doc_id long, text string, source string").withColumn("lang", F.lit("en"))
+    rows = perplexity_bands.judge_quality(docs).collect()
+    assert not any(r.base_failed for r in rows)
+    assert {r.doc_id for r in rows if r.kept} == set(range(150))
+
+
 def test_near_duplicate_groups(docs, empty):
     sets = []
     for k, text in enumerate(TEXTS):
