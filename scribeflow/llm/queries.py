@@ -17,6 +17,7 @@ from scribeflow.llm import (
     decontaminate,
     max_entropy_lm,
     near_duplicates,
+    page_text,
     perplexity_bands,
     secret_spans,
     token_count,
@@ -73,3 +74,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve_packing.packing_plan(table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return page_text.main_text(table(spark, data_dir, "pages"))
