@@ -11,9 +11,11 @@ VENDOR_NAME = "AssemblyAI"
 # Client messages of the gateway's fixed errors.
 MSG_MISSING_AUTH = "No authorization header provided"
 MSG_INVALID_AUTH = "Invalid authorization header format"
-MSG_INVALID_URL = "Invalid audio URL format or unsupported audio type"
-MSG_MISSING_AUDIO = "Either 'file' or 'audio_url' parameter is required"
-MSG_UPLOAD_FAILED_PREFIX = "Failed to upload file: "
+MSG_INVALID_URL = "audio_url is no link to audio in a supported format"
+MSG_MISSING_AUDIO = "The request has no audio: send a file or an audio_url"
+MSG_UPLOAD_FAILED_PREFIX = "The audio file could not be passed on: "
+# Refusal of a payload that holds a non-finite number.
+MSG_NONFINITE_PAYLOAD = "The prompt configuration holds a number that JSON cannot express"
 MSG_INTERNAL = "Internal server error"
 MSG_NO_ID = "No transcript ID returned from " + VENDOR_NAME
 MSG_TIMEOUT = "Transcription timeout after 300 seconds"

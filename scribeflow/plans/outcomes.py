@@ -19,9 +19,6 @@ from ..tables import Tables
 from . import jobs as _jobs_sql
 from .transcripts import envelopes
 
-# Client message when the vendor call refuses a payload holding a non-finite number.
-MSG_NONFINITE_PAYLOAD = "Out of range float values are not JSON compliant"
-
 
 def finalized(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
@@ -115,7 +112,7 @@ def _request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected_msg = (
         F.when(F.col("http_status").isNotNull(), ops.validation_message())
         .when(F.col("final_code").isNull(), F.lit(E.MSG_INTERNAL))
-        .otherwise(F.lit(MSG_NONFINITE_PAYLOAD))
+        .otherwise(F.lit(E.MSG_NONFINITE_PAYLOAD))
     )
     prep = prep.select(
         "request_id",

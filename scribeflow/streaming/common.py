@@ -20,7 +20,8 @@ def keyed_state_on_disk(spark: SparkSession) -> None:
     de-duplication has no watermark to expire keys by). Spark's default store
     keeps every entry on the executor heap and snapshots it whole; RocksDB keeps
     it on local disk and, with changelog checkpointing, uploads only each
-    batch's changes. A session that sets its own provider keeps it. The
+    batch's changes. A session that sets its own provider keeps it, but the job,
+    request and answer streams need RocksDB. The
     provider is fixed in a query's checkpoint at its first start.
     """
     if spark.conf.get(STATE_PROVIDER, None) is None:

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -23,6 +25,14 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
+_TYPES = {"string": StringType(), "long": LongType(), "int": IntegerType(), "boolean": BooleanType(), "timestamp": TimestampType()}
+
+
+def columns(listed: str) -> StructType:
+    """A schema from text like ``"request_id long, stage string"``; needs no session."""
+    return _schema(*((name, _TYPES[kind]) for name, kind in map(str.split, listed.split(","))))
+
+
 REQUESTS = _schema(
     ("request_id", LongType()),
     ("received_at", TimestampType()),
