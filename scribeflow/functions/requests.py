@@ -54,7 +54,8 @@ def output_format(fmt: Column) -> Column:
     return F.when(fmt == F.lit("text"), F.lit("text")).otherwise(F.lit("json"))
 
 
-def _api_key(authorization: Column) -> Column:
+def api_key(authorization: Column) -> Column:
+    """The key in a credentials header; never write it anywhere."""
     return F.when(
         authorization.startswith(BEARER_PREFIX),
         F.substring(authorization, len(BEARER_PREFIX) + 1, 1 << 30),
@@ -65,14 +66,14 @@ def auth_status(authorization: Column) -> Column:
     """'missing_authorization', 'invalid_authorization' or 'ok'; never exposes the key."""
     return (
         F.when(authorization.isNull() | (authorization == F.lit("")), F.lit("missing_authorization"))
-        .when(_api_key(authorization) == F.lit(""), F.lit("invalid_authorization"))
+        .when(api_key(authorization) == F.lit(""), F.lit("invalid_authorization"))
         .otherwise(F.lit("ok"))
     )
 
 
 def client_digest(authorization: Column) -> Column:
     """SHA-256 of the API key in hexadecimal, to tell clients apart; NULL without a valid key."""
-    return F.when(auth_status(authorization) == "ok", F.sha2(_api_key(authorization), 256))
+    return F.when(auth_status(authorization) == "ok", F.sha2(api_key(authorization), 256))
 
 
 def is_audio_url(url: Column) -> Column:

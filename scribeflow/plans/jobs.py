@@ -187,7 +187,7 @@ def classify_error(spark: SparkSession, data_dir: str) -> DataFrame:
 # to check the jobs above on real data.
 # --------------------------------------------------------------------------------------
 
-_JOB_OUTCOME_CTE = """
+JOB_OUTCOME_CTE = """
 starts AS (
   SELECT transcript_id, max(submitted_at) AS start
   FROM job_submissions WHERE transcript_id IS NOT NULL AND transcript_id <> ''
@@ -207,11 +207,11 @@ outcomes AS (
   FROM starts s LEFT JOIN candidates c ON c.transcript_id = s.transcript_id AND c.rn = 1)
 """
 
-JOB_OUTCOME_SQL = "WITH " + _JOB_OUTCOME_CTE + """
+JOB_OUTCOME_SQL = "WITH " + JOB_OUTCOME_CTE + """
 SELECT transcript_id, outcome, decided_at, error FROM outcomes
 """
 
-FAILURE_MESSAGE_SQL = "WITH " + _JOB_OUTCOME_CTE + """
+FAILURE_MESSAGE_SQL = "WITH " + JOB_OUTCOME_CTE + """
 SELECT transcript_id, outcome,
        CASE WHEN outcome = 'timeout' THEN 'Transcription timeout after 300 seconds'
             ELSE 'Transcription failed: ' || COALESCE(error, 'Unknown error occurred') END AS message
@@ -315,7 +315,7 @@ SELECT origin, message, rows, """ + _classified("message") + """
 FROM counted
 """
 
-JOB_TURNAROUND_SQL = "WITH " + _JOB_OUTCOME_CTE + """,
+JOB_TURNAROUND_SQL = "WITH " + JOB_OUTCOME_CTE + """,
 latest AS (
   SELECT transcript_id, request_id,
          row_number() OVER (PARTITION BY transcript_id ORDER BY submitted_at DESC, submission_id DESC) AS rn
@@ -329,7 +329,7 @@ JOIN transcription_requests r ON r.request_id = l.request_id
 WHERE o.outcome IN ('completed', 'error')
 """
 
-IGNORED_POLLS_SQL = "WITH " + _JOB_OUTCOME_CTE + """,
+IGNORED_POLLS_SQL = "WITH " + JOB_OUTCOME_CTE + """,
 counted AS (
   SELECT o.transcript_id, o.outcome,
          count(*) FILTER (WHERE p.polled_at >= o.start + INTERVAL 300 SECOND) AS after_bound,
@@ -349,7 +349,7 @@ SELECT to_timestamp(floor(epoch(polled_at) / 3600) * 3600) AS hour,
 FROM status_polls GROUP BY 1
 """
 
-STUCK_JOBS_SQL = "WITH " + _JOB_OUTCOME_CTE + """,
+STUCK_JOBS_SQL = "WITH " + JOB_OUTCOME_CTE + """,
 counted AS (
   SELECT p.transcript_id, o.transcript_id IS NOT NULL AS submitted, p.polled_at, p.status
   FROM (SELECT DISTINCT * FROM status_polls) p LEFT JOIN outcomes o ON o.transcript_id = p.transcript_id

@@ -14,6 +14,7 @@ from ..functions.timefmt import utc_date
 from ..operators import requests as ops
 from ..operators import transcripts as T
 from ..operators.finalize import finalize
+from ..operators.records import write_records
 from ..storage import balanced_for_write, fresh_dir
 from ..tables import Tables
 from . import jobs as _jobs_sql
@@ -38,7 +39,7 @@ def job_error_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("request_id", "http_status", body.alias("body"))
 
 
-def _rendered(spark: SparkSession, data_dir: str) -> DataFrame:
+def rendered_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful requests whose transcript has a usable envelope, with the client body."""
     fin = finalized(spark, data_dir).where(F.col("ok"))
     env = envelopes(spark, data_dir).where(~F.col("failed"))
@@ -53,7 +54,7 @@ def render_results_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
     The bodies are computed once into ``out_dir/table`` (partitioned by format);
     the plain body lines in ``out_dir/bodies`` are written from that table.
     """
-    df = _rendered(spark, data_dir).select("request_id", "format", F.col("rendered").alias("body"))
+    df = rendered_results(spark, data_dir).select("request_id", "format", F.col("rendered").alias("body"))
     balanced_for_write(df, "format").write.mode("overwrite").partitionBy("format").parquet(out_dir + "/table")
     table = spark.read.schema(df.schema).parquet(out_dir + "/table")
     table.select("format", "body").write.mode("overwrite").partitionBy("format").text(out_dir + "/bodies")
@@ -72,7 +73,7 @@ def text_export_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
     that table, and the result is read back from it, so the transcript pipeline
     never runs twice.
     """
-    df = _rendered(spark, data_dir).where(F.col("text").isNotNull()).select(
+    df = rendered_results(spark, data_dir).where(F.col("text").isNotNull()).select(
         "request_id", "transcript_id", "text", code_points(F.col("text")).alias("chars")
     )
     df.write.mode("overwrite").parquet(out_dir + "/table")
@@ -170,8 +171,9 @@ def _request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_outcomes_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Final answer per request; results land as JSON or text by format, errors in
-    a quarantine folder. One write pass, partitioned by destination."""
+    """Final answer per request, written to ``out_dir/answers`` (errors in their own
+    folder, ``dest=quarantine``), and the finished ones as the client gets them, JSON
+    objects or bare text, to ``out_dir/results``."""
     df = _request_outcomes(spark, data_dir)
     dest = (
         F.when(F.col("stage") == "done", F.concat(F.lit("result_"), F.col("format")))
@@ -179,9 +181,12 @@ def request_outcomes_to(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
         .otherwise(F.lit("pending"))
     )
     routed = balanced_for_write(df.select("*", dest.alias("dest")), "dest")
-    routed.write.mode("overwrite").partitionBy("dest").parquet(out_dir)
-    cols = ["request_id", "stage", "http_status", "error_type", "error_code", "body"]
-    return spark.read.parquet(out_dir).select(*cols)
+    routed.write.mode("overwrite").partitionBy("dest").parquet(f"{out_dir}/answers")
+    answers = spark.read.schema(routed.schema).parquet(f"{out_dir}/answers")
+    bare = F.coalesce(F.try_variant_get(F.try_parse_json("body"), "$", "string"), F.lit(""))
+    content = F.when(F.col("format") == "text", bare).otherwise(F.col("body"))
+    write_records(answers.where("stage = 'done'").select("request_id", "format", content.alias("content")), f"{out_dir}/results")
+    return answers.select("request_id", "stage", "http_status", "error_type", "error_code", "body")
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,7 +365,7 @@ def backfill_day(spark: SparkSession, data_dir: str, day: _dt.date | None = None
 
 
 # The per-request job result as plain SQL over the raw tables (DuckDB dialect).
-FINALIZE_JOBS_SQL = "WITH " + _jobs_sql._JOB_OUTCOME_CTE + """,
+FINALIZE_JOBS_SQL = "WITH " + _jobs_sql.JOB_OUTCOME_CTE + """,
 latest AS (
   SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY submitted_at DESC, submission_id DESC) AS rn
   FROM job_submissions),

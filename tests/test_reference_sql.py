@@ -8,6 +8,7 @@ import os
 import duckdb
 import pytest
 
+from scribeflow.plans import capacity, erasure
 from scribeflow.plans import jobs as J
 from scribeflow.plans import outcomes as O
 from scribeflow.plans import requests as R
@@ -38,6 +39,8 @@ CASES = {
     "stuck_jobs": (J.stuck_jobs, J.STUCK_JOBS_SQL),
     "active_jobs_hourly": (J.active_jobs_hourly, J.ACTIVE_JOBS_HOURLY_SQL),
     "finalize_jobs": (O.finalize_jobs, O.FINALIZE_JOBS_SQL),
+    "open_requests_hourly": (capacity.open_requests_hourly, capacity.OPEN_REQUESTS_HOURLY_SQL),
+    "erase_client": (erasure.erase_client, erasure.ERASE_CLIENT_SQL),
     "retry_outcomes": (O.retry_outcomes, O.RETRY_OUTCOMES_SQL),
 }
 
