@@ -9,22 +9,17 @@ matter: for each place where a token could have begun, the position in the
 trie of tokens, the token before it and the number of tokens up to it. Each
 transition carries the change in the number of tokens.
 
-States are compiled when first met and kept for the life of the process, up to
-``MAX_STATES``; the table then starts anew, which changes no result.
+States are compiled when first met and kept for later tasks of the process, up to
+``MAX_STATES``; the table then starts anew, which changes no result and bounds its memory.
 """
 
 from __future__ import annotations
 
-import json
-import unicodedata
 from collections.abc import Callable, Iterable
 
 import numpy as np
 
-from scribeflow.llm.texts import Numbering, spans_hash
-
-MAX_STATES = 3_000_000
-MAX_WORDS = 4_000_000
+MAX_STATES = 300_000
 _LANE = 32
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _WHOLE = (-1, -1, -1)
@@ -56,12 +51,12 @@ class Transducer:
         self.length = np.ones(max(spelling) + 1, np.int64)
         for token, spelled in spelling.items():
             self.length[token] = len(spelled)
-        self.fits: dict[tuple[int, int], bool] = {}
         self._clear()
 
     def _clear(self) -> None:
         self.ids = {((0, -1, 0),): 0}
         self.states = [((0, -1, 0),)]
+        self.fits: dict[tuple[int, int], bool] = {}
         self._resize(20)
 
     def _resize(self, bits: int) -> None:
@@ -207,122 +202,6 @@ class Transducer:
         return last[ends], ends
 
 
-_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-_SPACE, _LETTER, _NUMBER, _OTHER = range(4)
-
-
-def _character_kinds() -> np.ndarray:
-    kinds = np.full(0x110000, _OTHER, np.uint8)
-    for c in range(0x110000):
-        major = unicodedata.category(chr(c))[0]
-        if major in "LN":
-            kinds[c] = _LETTER if major == "L" else _NUMBER
-    kinds[_WHITE_SPACE] = _SPACE
-    return kinds
-
-
-class WordTokenizer:
-    """Encodes texts as ``tokenizers`` does with a lower-casing word-end BPE file, many at a time.
-
-    ``definition`` is the file's content. Texts that hold one of its special
-    tokens, or a capital sigma (whose lower case depends on its place), are
-    left to the library itself.
-    """
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.library = Tokenizer.from_str(definition)
-        parsed = json.loads(definition)
-        vocabulary = parsed["model"]["vocab"]
-        self.special = [t["content"] for t in parsed["added_tokens"]]
-        end = parsed["model"]["end_of_word_suffix"]
-        printed = _byte_characters()
-        names = [*printed, *(c + end for c in printed)]
-        place = {name: k for k, name in enumerate(names)}
-        spelling = {}
-        for text, token in vocabulary.items():
-            if text not in self.special:
-                body = text.removesuffix(end)
-                spelling[token] = tuple(place[c] for c in body[:-1]) + (place[body[-1] + text[len(body) :]],)
-        merges = {}
-        for rank, (a, b) in enumerate(parsed["model"]["merges"]):
-            merges.setdefault((vocabulary[a], vocabulary[b]), (rank, vocabulary[a + b]))
-        self.machine = Transducer(merges, spelling, [vocabulary[x] for x in names])
-        self.kinds = _character_kinds()
-        self._forget()
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All token ids in order and where each text's ids start (one more at the end)."""
-        odd = [k for k, x in enumerate(texts) if "Σ" in x or any(s in x for s in self.special)]
-        plain = [x if x.isascii() else unicodedata.normalize("NFC", x) for x in texts]
-        for k in odd:
-            plain[k] = ""
-        joined = "\n".join(x.lower() for x in plain) + "\n"
-        data = np.frombuffer(joined.encode("utf-8", "surrogatepass"), np.uint8)
-        points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-        bytes_at = np.flatnonzero((data & 0xC0) != 0x80)
-        rows = np.cumsum([0, *(len(x.lower()) + 1 for x in plain)])
-        kinds = self.kinds[points]
-        first = kinds != _SPACE
-        first[1:] &= (kinds[1:] != kinds[:-1]) | (kinds[1:] == _NUMBER)
-        for at in np.flatnonzero(first & (points == 0x27)).tolist():
-            size = next((len(s) for s in ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d") if joined.startswith(s, at)), 0)
-            if size:  # the regular expression takes a contraction before a run of letters
-                first[at + 1] = False
-                first[at + size] = kinds[at + size] != _SPACE
-        ends = kinds != _SPACE
-        ends[:-1] &= first[1:] | (kinds[1:] == _SPACE)
-        byte_starts = np.append(bytes_at, len(data))
-        start, end = byte_starts[:-1][first], byte_starts[1:][ends]
-        words = self._words(data, start, end)
-        offsets = np.append(0, np.cumsum(self.sizes[words]))
-        ids = self.pool[np.repeat(self.places[words] - offsets[:-1], self.sizes[words]) + np.arange(offsets[-1])]
-        starts = offsets[np.searchsorted(start, byte_starts[rows])]
-        if odd:
-            pieces = [ids[a:b] for a, b in zip(starts, starts[1:], strict=False)]
-            for k in odd:
-                pieces[k] = np.array(self.library.encode(texts[k], add_special_tokens=False).ids, np.int32)
-            return np.concatenate(pieces), np.cumsum([0, *map(len, pieces)])
-        return ids, starts
-
-    def _forget(self) -> None:
-        self.known = Numbering()
-        self.pool = np.zeros(0, np.int32)
-        self.places = self.sizes = np.zeros(0, np.int64)
-
-    def _words(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """The number of each word; the machine reads only words not met before."""
-        if self.known.count > MAX_WORDS:
-            self._forget()
-        hashes = spans_hash(data, start, end)
-        numbers = self.known.find(hashes)
-        new = np.flatnonzero(numbers < 0)
-        if len(new):
-            distinct, where = np.unique(hashes[new], return_index=True)
-            sizes = end[new[where]] - start[new[where]]
-            offsets = np.append(0, np.cumsum(sizes))
-            letters = data[np.repeat(start[new[where]] - offsets[:-1], sizes) + np.arange(offsets[-1])].astype(np.int64)
-            letters[offsets[1:] - 1] += 256  # the symbols that end a word
-            first = np.zeros(len(letters), bool)
-            first[offsets[:-1]] = True
-            ids, at = self.machine.tokens(letters, first)
-            places = np.searchsorted(at, offsets)
-            self.places = np.append(self.places, places[:-1] + len(self.pool))
-            self.sizes = np.append(self.sizes, np.diff(places))
-            self.pool = np.append(self.pool, ids)
-            self.known.add(distinct)
-            numbers = self.known.find(hashes)
-        return numbers
-
-
-def _byte_characters() -> list[str]:
-    """The printable character that byte-level BPE files write for each byte."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = iter(range(0x100, 0x200))
-    return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
-
-
 _made: dict[object, object] = {}
 
 

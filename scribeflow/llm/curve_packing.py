@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scribeflow import storage
-from scribeflow.llm.bpe_transducer import WordTokenizer, once
+from scribeflow.llm.bpe_transducer import once
 from scribeflow.llm.texts import annotate, row_sums
+from scribeflow.llm.word_tokens import WordTokenizer
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
