@@ -9,10 +9,9 @@ each, and every record has the same number of bytes: the sequence's ids as
 ``slot % shard_sequences * stride`` in shard ``slot // shard_sequences``.
 
 The number of sequences of each input partition must be known before slots can
-be given, so the input is tokenized twice; that costs less than storing it. The
-input must give the same partitions each time it is read, as tables do; a
-partition that changed in between fails the job. Null and empty texts add one
-end token. The last sequence of a partition is filled up with end tokens.
+be given, so sequences are first written to the shared work folder, numbered
+within their partition. Null and empty texts add one end token; repeated rows are
+all written. The last sequence of a partition is filled up with end tokens.
 """
 
 from __future__ import annotations
@@ -23,8 +22,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scribeflow.llm.bpe_transducer import WordTokenizer, once
+from scribeflow import storage
+from scribeflow.llm.bpe_transducer import once
 from scribeflow.llm.texts import slices
+from scribeflow.llm.word_tokens import WordTokenizer
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 2048
@@ -88,31 +89,30 @@ def write_training_order(
     def tokenizer() -> WordTokenizer:
         return once(("words", hash(sent.value)), lambda: WordTokenizer(sent.value))
 
-    def count(batches):
-        n = sum(len(block) for block in _sequences(batches, tokenizer(), length))
-        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [n]})
+    def cut(batches):
+        number = 0
+        for block in _sequences(batches, tokenizer(), length):
+            columns = [pa.array([TaskContext.get().partitionId()] * len(block), pa.int64()), pa.array(range(number, number + len(block)), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([x.tobytes() for x in block], pa.binary())], names=["part", "number", "ids"])
+            number += len(block)
 
+    staged = storage.fresh_dir(spark, "sequences")
+    texts.mapInArrow(cut, "part long, number long, ids binary").write.option("compression", "zstd").parquet(staged)
+    sequences = spark.read.parquet(staged)
     # One small row per input partition.
-    counts = dict(sorted((r.part, r.n) for r in texts.mapInArrow(count, "part long, n long").collect()))
+    counts = {r.part: r.n for r in sequences.groupBy("part").agg((F.max("number") + 1).alias("n")).collect()}
     total = sum(counts.values())
-    firsts = spark.sparkContext.broadcast(dict(zip(counts, np.cumsum([0, *counts.values()]).tolist(), strict=False)))
+    sizes = np.zeros(max(counts, default=0) + 1, np.int64)
+    sizes[list(counts)] = list(counts.values())
+    firsts = spark.sparkContext.broadcast(np.cumsum(sizes) - sizes)
     shards = max(1, -(-total // shard_sequences))
 
     def place(batches):
-        part = TaskContext.get().partitionId()
-        position = firsts.value[part]
-        end = position + counts[part]
-        for block in _sequences(batches, tokenizer(), length):
-            if position + len(block) > end:
-                break
-            slots = permuted_slots(np.arange(position, position + len(block)), total, key)
-            position += len(block)
-            records = pa.array([x.tobytes() for x in block], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(slots // shard_sequences), pa.array(slots), records], names=["shard", "slot", "ids"])
-        if position != end:
-            raise RuntimeError("an input partition changed between two reads; write the input as a table first")
-
-    placed = texts.mapInArrow(place, "shard long, slot long, ids binary")
+        for batch in batches:
+            slots = permuted_slots(firsts.value[batch.column("part").to_numpy()] + batch.column("number").to_numpy(), total, key)
+            yield pa.RecordBatch.from_arrays([pa.array(slots // shard_sequences), pa.array(slots), batch.column("ids")], names=["shard", "slot", "ids"])
+
+    placed = sequences.mapInArrow(place, "shard long, slot long, ids binary")
     (
         placed.repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "slot")
