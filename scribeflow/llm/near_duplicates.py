@@ -185,20 +185,28 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the smallest node of its connected ``component``.
 
-    Every round takes the smallest label around a node and then that label's own
-    label, so the reach doubles each time.
+    Every round moves each node to the smallest node around it and on to that
+    one's, and keeps only links between nodes that are still apart. So the links
+    dwindle from round to round, and a large group is read in full only once.
     """
-    both = _written(links.union(links.select("b", "a")).distinct(), "links")
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component"))
-    labels = _written(labels, "components")
+    levels = []
     while True:
-        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
-        best = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("best"))
-        jump = labels.select(F.col("node").alias("best"), F.col("component").alias("further"))
-        moved = _written(best.join(jump, "best").select("node", F.least("best", "further").alias("component"), "old"), "components")
-        labels = moved.select("node", "component")
-        if moved.where("component != old").isEmpty():
-            return labels
+        both = _written(links.union(links.select("b", "a")).distinct(), "links")
+        if levels and both.isEmpty():
+            break
+        up = both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("up"))
+        moved = _written(up.join(up.select(F.col("node").alias("up"), F.col("up").alias("component")), "up").select("node", "component"), "components")
+        levels.append(moved)
+        one, other = (moved.select(F.col("node").alias(x), F.col("component").alias(f"{x}_in")) for x in "ab")
+        between = both.join(one, "a").join(other, "b").select("a_in", "b_in")
+        # Where a node arrived is itself a node that may have moved on.
+        onward = one.select(F.col("a_in").alias("b")).distinct().join(other, "b").select("b", "b_in")
+        links = between.union(onward).toDF("a", "b").where("a != b").distinct()
+    found = levels[0]
+    for level in levels[1:]:
+        further = level.select(F.col("node").alias("component"), F.col("component").alias("further"))
+        found = found.join(further, "component", "left").select("node", F.coalesce("further", "component").alias("component"))
+    return found if len(levels) == 1 else _written(found, "components")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -254,10 +262,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     across = a.join(b, (F.col("a.key") == F.col("b.key")) & apart & enough & _may_link("a.s", "b.s") & first)
     across = across.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
     more = _confirmed(across.union(near(sharing)).distinct(), sets)
-    groups = components(links.union(more))
+    for x in "ab":
+        more = more.join(groups.withColumnRenamed("node", x), x, "left").withColumn(x, F.coalesce("component", x)).select("a", "b")
+    merged = components(_written(more.where("a != b").distinct(), "links")).select(F.col("node").alias("component"), F.col("component").alias("merged"))
 
     grouped = signed.select("doc_id", "doc_key", "n_shingles", "node").join(groups, "node", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    grouped = grouped.withColumn("component", F.coalesce("component", "node")).join(merged, "component", "left")
+    grouped = grouped.withColumn("component", F.coalesce("merged", "component")).drop("merged")
     smallest = grouped.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return grouped.join(smallest, "component", "left").select(
         "doc_id", "doc_key", "n_shingles", "component", F.coalesce("smallest", "doc_id").alias("component_id")
