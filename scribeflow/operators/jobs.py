@@ -58,7 +58,7 @@ def is_terminal_poll() -> Column:
     return F.col("poll_error").isNull() & F.col("status").isin(TERMINAL_STATUSES)
 
 
-def decide(starts: DataFrame, polls: DataFrame) -> DataFrame:
+def decide(starts: DataFrame, polls: DataFrame, hot: dict[str, int] | None = None) -> DataFrame:
     """Terminal state per job from its start and the poll log.
 
     Columns: transcript_id, start, request_id, outcome, decided_at, error.
@@ -68,7 +68,7 @@ def decide(starts: DataFrame, polls: DataFrame) -> DataFrame:
     """
     terminal = polls.where(is_terminal_poll()).select("transcript_id", "polled_at", "status", "error")
     in_window = (F.col("polled_at") >= F.col("start")) & (F.col("polled_at") < bound_of(F.col("start")))
-    cands = join_per_key(terminal, starts.select("transcript_id", "start"), "transcript_id").where(in_window)
+    cands = join_per_key(terminal, starts.select("transcript_id", "start"), "transcript_id", hot=hot).where(in_window)
     rank = F.when(F.col("status") == "error", F.lit(0)).otherwise(F.lit(1))
     first = cands.groupBy("transcript_id").agg(
         F.min(F.struct(F.col("polled_at"), rank.alias("rank"), F.col("status"), F.col("error"))).alias("d")
@@ -84,8 +84,9 @@ def decide(starts: DataFrame, polls: DataFrame) -> DataFrame:
     )
 
 
-def job_outcome(submissions: DataFrame, polls: DataFrame) -> DataFrame:
-    return decide(job_starts(submissions), polls)
+def job_outcome(submissions: DataFrame, polls: DataFrame, hot: dict[str, int] | None = None) -> DataFrame:
+    """:func:`decide` from the submission log; ``hot`` are the hot jobs of the poll log, if known."""
+    return decide(job_starts(submissions), polls, hot)
 
 
 def poll_stats(polls: DataFrame) -> DataFrame:
@@ -107,13 +108,13 @@ def poll_stats(polls: DataFrame) -> DataFrame:
     )
 
 
-def ignored_polls(outcomes: DataFrame, polls: DataFrame) -> DataFrame:
+def ignored_polls(outcomes: DataFrame, polls: DataFrame, hot: dict[str, int] | None = None) -> DataFrame:
     """Distinct poll rows a job never gets to see, per decided or timed-out job."""
     df = join_per_key(
         distinct_polls(polls),
         outcomes.select("transcript_id", "start", "outcome", "decided_at"),
         "transcript_id",
-        hot=hot_keys(polls, "transcript_id"),
+        hot=hot_keys(polls, "transcript_id") if hot is None else hot,
     )
     bound = bound_of(F.col("start"))
     decided = F.col("decided_at").isNotNull()
@@ -135,14 +136,14 @@ def ignored_polls(outcomes: DataFrame, polls: DataFrame) -> DataFrame:
     )
 
 
-def stuck_jobs(outcomes: DataFrame, polls: DataFrame) -> DataFrame:
+def stuck_jobs(outcomes: DataFrame, polls: DataFrame, hot: dict[str, int] | None = None) -> DataFrame:
     """Timed-out jobs polled past their bound, and polled ids never submitted."""
     df = join_per_key(
         distinct_polls(polls),
         outcomes.select("transcript_id", "start", "outcome"),
         "transcript_id",
         "left",
-        hot=hot_keys(polls, "transcript_id"),
+        hot=hot_keys(polls, "transcript_id") if hot is None else hot,
     )
     unsubmitted = F.col("outcome").isNull()
     after_bound = (F.col("outcome") == "timeout") & (F.col("polled_at") >= bound_of(F.col("start")))

@@ -4,8 +4,7 @@ often NULL.
 
 A job that is polled forever can hold a third of all poll rows. A plain
 sort-merge join sends all of that key's rows to one task. Instead the hot keys
-are found first (a per-key count with map-side partial aggregation, reading the
-key column only) and each is split into as many pieces as it holds average
+are found first (a heavy-hitter sketch, reading the key column only) and each is split into as many pieces as it holds average
 partitions' worth of rows: its events get a piece number from a hash of the
 whole row, and its per-key row is repeated once per piece. One sort-merge join
 on (key, piece) then spreads the hot key over many tasks while every other key
@@ -23,6 +22,8 @@ to the same place again.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,20 +40,21 @@ def _shuffle_partitions(df: DataFrame) -> int:
     return max(df.sparkSession.sparkContext.defaultParallelism, 1)
 
 
-def hot_keys(events: DataFrame, key: str, min_pieces: float = HOT_MIN_PIECES) -> DataFrame:
+def hot_keys(events: DataFrame, key: str, min_pieces: float = HOT_MIN_PIECES) -> dict[str, int]:
     """Keys holding more than ``min_pieces`` average shuffle partitions' worth of
-    the rows of ``events``, with ``_pieces``: how many such partitions' worth the
-    key holds, rounded up (fewer than P / ``min_pieces`` keys for P partitions).
+    the rows of ``events``, with how many such partitions' worth each holds, rounded
+    up (fewer than P / ``min_pieces`` keys for P partitions).
 
-    Per-key counts use partial aggregation; the total is a scalar subquery over
-    those counts, evaluated inside the same plan.
+    Runs one job that reads the key column once: a heavy-hitter sketch of bounded
+    size. Its counts are near enough, since they only steer how rows are spread.
     """
     parts = _shuffle_partitions(events)
-    counts = events.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    per_piece = F.greatest(total / F.lit(parts), F.lit(1))
-    pieces = F.ceil(F.col("_n") / per_piece).cast("int")
-    return counts.where(F.col("_n") > per_piece * F.lit(min_pieces)).select(key, pieces.alias("_pieces"))
+    tracked = min(max(64 * parts, 1024), 1_000_000)
+    top = F.expr(f"approx_top_k(`{key}`, {min(parts, 10_000)}, {tracked})")
+    found = events.agg(top.alias("top"), F.count(F.lit(1)).alias("rows")).first()
+    per_piece = max(found.rows / parts, 1)
+    counts = dict(tuple(r) for r in found.top or () if r[0] is not None)
+    return {k: math.ceil(n / per_piece) for k, n in counts.items() if n > per_piece * min_pieces}
 
 
 def join_per_key(
@@ -60,25 +62,22 @@ def join_per_key(
     per_key: DataFrame,
     key: str,
     how: str = "inner",
-    hot: DataFrame | None = None,
+    hot: dict[str, int] | None = None,
 ) -> DataFrame:
     """``events`` joined to ``per_key`` (one row per key) on ``key``, ``how`` being
     'inner' or 'left' (keep every event), with hot keys split into pieces.
 
-    ``hot`` is :func:`hot_keys` of the events (or of a superset of them); both
-    sides meet it in a broadcast join of fewer than P / ``min_pieces`` rows.
+    ``hot`` is :func:`hot_keys` of the events (or of a superset of them); find it
+    once and pass it on where a query joins a log several times.
     """
     if hot is None:
         hot = hot_keys(events, key)
-    hot = F.broadcast(hot.select(key, "_pieces"))
-    piece = F.when(
-        F.col("_pieces").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.col("_pieces"))
-    ).otherwise(F.lit(0))
-    ev = events.join(hot, key, "left").select(*events.columns, piece.cast("int").alias("_piece"))
-    repeats = F.when(F.col("_pieces").isNotNull(), F.sequence(F.lit(0), F.col("_pieces") - 1)).otherwise(
-        F.array(F.lit(0))
-    )
-    pk = per_key.join(hot, key, "left").select(*per_key.columns, F.explode(repeats).alias("_piece"))
+    if not hot:
+        return events.join(per_key, key, how)
+    pieces = F.coalesce(F.create_map(*(F.lit(x) for item in hot.items() for x in item))[F.col(key)], F.lit(1))
+    piece = F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), pieces).cast("int")
+    ev = events.select(*events.columns, piece.alias("_piece"))
+    pk = per_key.select(*per_key.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece"))
     return ev.join(pk, [key, "_piece"], how).drop("_piece")
 
 

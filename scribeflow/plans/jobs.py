@@ -102,12 +102,14 @@ def turnaround_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ignored_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return J.ignored_polls(outcomes(spark, data_dir), t.polls)
+    hot = hot_keys(t.polls, "transcript_id")
+    return J.ignored_polls(J.job_outcome(t.submissions, t.polls, hot), t.polls, hot)
 
 
 def stuck_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return J.stuck_jobs(outcomes(spark, data_dir), t.polls)
+    hot = hot_keys(t.polls, "transcript_id")
+    return J.stuck_jobs(J.job_outcome(t.submissions, t.polls, hot), t.polls, hot)
 
 
 def active_jobs_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

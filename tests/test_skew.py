@@ -33,7 +33,7 @@ def _same(a, b):
 
 def test_hot_keys_pieces(spark, events):
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    got = {r.key: r._pieces for r in hot_keys(events, "key").collect()}
+    got = hot_keys(events, "key")
     total = events.count()
     assert got == {"hot": math.ceil(1200 / (total / parts))}
     assert got["hot"] > 1
@@ -57,3 +57,20 @@ def test_left_join_skipping_nulls(spark, events, per_key):
     cols = ["key", "n", "note", "size", "tag"]
     _same(got.select(*cols), want.select(*cols))
     assert got.where(F.col("key").isNull()).count() == 60
+
+
+def scans_of(df, table):
+    """How often the plan of a job reads a table."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return len([line for line in plan.splitlines() if "Relation [" in line and all(c in line for c in table)])
+
+
+def test_poll_log_is_read_twice_at_most(spark, sf001):
+    from scribeflow.plans import jobs, outcomes
+
+    polls = ("polled_at", "poll_error")
+    # One more read, of the key column alone, finds the hot jobs before.
+    assert scans_of(jobs.job_outcome(spark, sf001), polls) == 1
+    assert scans_of(outcomes.finalize_jobs(spark, sf001), polls) <= 2
+    assert scans_of(jobs.ignored_polls(spark, sf001), polls) == 2
+    assert scans_of(jobs.stuck_jobs(spark, sf001), polls) == 2
