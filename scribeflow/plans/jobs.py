@@ -65,8 +65,8 @@ def failure_message(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("transcript_id", "outcome", msg.alias("message"))
 
 
-def job_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queue time and run time of every decided job whose request is known."""
+def timed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue time and run time of every decided job whose request is known, and when it was decided."""
     t = Tables(spark, data_dir)
     done = outcomes(spark, data_dir).where(F.col("outcome").isin(J.TERMINAL_STATUSES))
     req = t.requests.select("request_id", "received_at")
@@ -80,9 +80,14 @@ def job_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
         queue.alias("queue_s"),
         run.alias("run_s"),
         (queue + run).alias("total_s"),
+        "decided_at",
     )
 
 
+def job_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timed_jobs(spark, data_dir).drop("decided_at")
+
+
 def turnaround_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate run-time percentiles per outcome and UTC day of decision.
 
