@@ -52,7 +52,7 @@ def open_per_hour(intervals: DataFrame) -> DataFrame:
         F.sum(change).alias("change"),
         F.max("running").alias("top"),
         F.sum(F.when(F.col("at") % _HOUR == 0, F.col("closes"))).alias("closes_first"),
-    )
+    )
 
     before = Window.partitionBy("hour").orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
     since_hour = F.coalesce(F.sum("change").over(before), F.lit(0))
@@ -61,7 +61,7 @@ def open_per_hour(intervals: DataFrame) -> DataFrame:
         F.sum("change").alias("change"),
         F.max("top").alias("top"),
         F.coalesce(F.sum("closes_first"), F.lit(0)).alias("closes_first"),
-    )
+    )
 
     # Hours without any event still have the requests that stay open through them.
     span = hours.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).where("first IS NOT NULL")
