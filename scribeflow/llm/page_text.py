@@ -52,12 +52,12 @@ _BLOCKS = _HEADINGS | {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
     "fieldset", "figcaption", "figure", "footer", "form", "head", "header", "hgroup", "hr", "html", "legend", "li", "main", "menu",
     "nav", "ol", "option", "p", "pre", "search", "section", "select", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
-}
+}
 #: Elements that a new one of the same kind ends, unless an element of the second set lies between.
 _ENDED_BY_NEXT = {
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
-}
+}
 _SITE_ELEMENTS = {"nav", "footer", "aside", "menu", "dialog", "button", "select", "search"}
 _SITE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "alertdialog", "dialog", "menu", "menubar", "toolbar"}
 #: Words of class names and ids that name a part of the site.
@@ -66,7 +66,7 @@ _SITE_WORDS = {
     "banner", "masthead", "breadcrumb", "breadcrumbs", "menu", "nav", "navbar", "navigation", "pagination", "pager", "toolbar", "topbar",
     "sidebar", "footer", "comment", "comments", "disqus", "cookie", "cookies", "consent", "gdpr", "notice", "notices", "alert",
     "popup", "modal", "overlay", "newsletter", "subscribe", "signup", "login", "share", "sharing", "social", "related", "recommended", "widget",
-}
+}
 _ARTICLE_WORDS = {"articlebody", "article-body", "article-content", "entry-content", "post-content", "post-body"}
 _PART = re.compile("[a-z]+")
 

@@ -108,7 +108,7 @@ def _product(a: dict, b: dict) -> dict:
 _INSERT = {(i, i): (0, "") for i in range(4)} | {
     (NOTHING, USER): (2, "I"), (NOTHING, ASSISTANT): (4, "II"), (SYSTEM, USER): (2, "I"),
     (SYSTEM, ASSISTANT): (4, "II"), (USER, ASSISTANT): (2, "I"), (ASSISTANT, USER): (2, "I"),
-}
+}
 
 
 def _turn_matrix(role: int, fault: int) -> dict:
@@ -200,7 +200,7 @@ def _symbols(keyed: DataFrame) -> DataFrame:
     short = keyed.select(
         "conv_id", *_ORDER, role.alias("place"),
         F.when(said == "", BLANK).when(F.right(said, F.lit(1)).isin(".", "!", "?"), FINE).otherwise(TRUNCATED).alias("fault"),
-    )
+    )
     seen = F.row_number().over(Window.partitionBy("conv_id", "digest").orderBy("turn")) > 1
     fault = F.when((F.col("fault") != BLANK) & seen, DUPLICATE).otherwise(F.col("fault"))
     coded = short.select("conv_id", *_ORDER, (F.col("place") * 4 + fault).cast("byte").alias("symbol"))

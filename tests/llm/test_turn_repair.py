@@ -98,7 +98,7 @@ def test_long_conversation_is_split_and_joined(spark):
     turns = spark.range(3000).select(
         F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.when(F.col("id") % 2 == 0, "user").otherwise("assistant").alias("role"),
         F.concat(F.col("id").cast("string"), F.lit(".")).alias("text"),
-    )
+    )
     found = turn_repair.find_faults(turns.where("turn != 7")).first()
     assert (found.gaps, found.illegal, found.cost, len(found.audit)) == (1, 1, 2, 3000)
     assert turn_repair.find_faults(turns.where("turn < 0")).count() == 0
