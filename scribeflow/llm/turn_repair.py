@@ -177,10 +177,10 @@ class Grammar:
         ends = np.flatnonzero(short < 0)
         out = []
         for part in np.split(short, ends):
-            _both = self._run(part[part >= 0].tolist())
-            matrix = _product(_INSERT, _both[0])
+            run = self._run(part[part >= 0].tolist())
+            matrix = _product(_INSERT, run[0])
             cost, audit = min((matrix[NOTHING, s][0], read_rope(matrix[NOTHING, s][1])) for s in (NOTHING, ASSISTANT))
-            out.append((*_both[1:5], cost, audit))
+            out.append((*run[1:5], cost, audit))
         return out
 
 
