@@ -4,6 +4,7 @@ import json
 import os
 import random
 import re
+import time
 import unicodedata
 from collections import defaultdict
 
@@ -44,6 +45,16 @@ def test_records_keep_every_character(spark, scratch):
         assert sorted(map(tuple, read_records(spark, f"{scratch}/out").collect())) == sorted(map(tuple, part.collect()))
 
 
+def test_reading_records_takes_a_file_in_once(spark, scratch):
+    rows = spark.range(0, 100_000, 1, 1).select(F.col("id").alias("request_id"), F.lit("json").alias("format"), F.rpad(F.col("id").cast("string"), 150, "x").alias("content"))
+    write_records(rows, f"{scratch}/out")
+    start = time.monotonic()
+    read = read_records(spark, f"{scratch}/out")
+    assert read.where(F.col("content") == F.rpad(F.col("request_id").cast("string"), 150, "x")).count() == 100_000
+    # Taking the whole file in again for each record would move over a terabyte.
+    assert time.monotonic() - start < 60
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_result_files_hold_what_clients_asked_for(spark, folder, request):
     data = request.getfixturevalue(folder)
