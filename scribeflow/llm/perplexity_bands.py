@@ -5,6 +5,8 @@ of 48 symbols, so a model never holds more than 48^4 entries. A sequence counts
 once in each stretch of 256 bytes it occurs in: repetitive junk then says little
 about what text looks like. An interpolated modified Kneser-Ney model is built
 from those counts and kept as sorted arrays of n-gram keys with their values.
+Where several characters share a symbol, the counts of byte pairs say how likely
+each of them is after the byte before it, so every script and sign is told apart.
 Each document's perplexities, by character and by word, are then compared with
 bands of its language: text far above a band is noise, text far below it is
 boilerplate or repetition. A band is set from the quartiles of each source of the
@@ -17,6 +19,7 @@ language share one band. Repeated documents are judged alike.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -77,17 +80,26 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, rows
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """In how many stretches of all texts each folded four-character sequence (``gram``) occurs (``n``)."""
+def _pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of each byte with the one before it, and the rows' offsets; texts begin after a zero byte."""
+    data, rows = column_bytes(column)
+    before = np.zeros(len(data), np.int64)
+    before[1:] = data[:-1]
+    before[rows[:-1][np.diff(rows) > 0]] = 0
+    return before * 256 + data, rows
+
+
+def _in_stretches(docs: DataFrame, codes_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], size: int) -> DataFrame:
+    """In how many stretches of all texts each code (``gram``), of ``size`` at most, occurs (``n``)."""
 
     def run(batches):
-        counts = np.zeros(ALPHABET**ORDER, np.int64)
+        counts = np.zeros(size, np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                codes, _ = _grams(part.column(0))
-                keys = np.sort(np.arange(len(codes)) // STRETCH * ALPHABET**ORDER + codes)
+                codes, _ = codes_of(part.column(0))
+                keys = np.sort(np.arange(len(codes)) // STRETCH * size + codes)
                 keys = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
-                np.add.at(counts, keys % ALPHABET**ORDER, 1)
+                np.add.at(counts, keys % size, 1)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(counts[seen], pa.int64())], names=["gram", "n"])
 
@@ -95,6 +107,29 @@ def count_grams(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def count_grams(docs: DataFrame) -> DataFrame:
+    """In how many stretches of all texts each folded four-character sequence (``gram``) occurs (``n``)."""
+    return _in_stretches(docs, _grams, ALPHABET**ORDER)
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """In how many stretches of all texts each pair of bytes (``gram``) occurs (``n``)."""
+    return _in_stretches(docs, _pairs, 256**2)
+
+
+def pair_bits(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The cost in bits of telling a byte from the others of its symbol, given the byte before it; 0 where it has a symbol of its own."""
+    seen = np.zeros(256**2)
+    seen[pairs] = counts
+    seen = seen.reshape(256, 256)
+    member = (_FOLD[:, None] == np.arange(ALPHABET)).astype(np.float64)
+    anywhere = seen.sum(0) + 1
+    share = anywhere / (anywhere @ member)[_FOLD]
+    # The more different bytes followed, the more weight goes to what is usual anywhere.
+    unseen = ((seen > 0) @ member + 1)[:, _FOLD]
+    return -np.log2((seen + unseen * share) / ((seen @ member)[:, _FOLD] + unseen)).astype(np.float32).ravel()
+
+
 @dataclass
 class KneserNey:
     """Sorted n-gram keys of each order with their discounted shares, and the weight each context leaves to the next lower order."""
@@ -149,7 +184,7 @@ def _repeats(row: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return marks
 
 
-def _measures(bits: np.ndarray):
+def _measures(bits: np.ndarray, within: np.ndarray):
     def measure(column: pa.Array) -> list:
         words = Words(column)
         characters = (words.data & 0xC0) != 0x80
@@ -165,7 +200,7 @@ def _measures(bits: np.ndarray):
         for k in range(3):
             repeated[twice + k] = True
         codes, rows = _grams(column)
-        cost = row_sums(bits[codes].astype(np.float64), rows)
+        cost = row_sums(bits[codes].astype(np.float64) + within[_pairs(column)[0]], rows)
         return [
             words.per_row,
             row_sums(characters & in_words, rows),
@@ -187,9 +222,11 @@ def measure_quality(docs: DataFrame, keep: tuple[str, ...] = ("doc_id", "lang"))
     """The ``keep`` columns with word, symbol and repetition counts, and the mean bits a byte and a word cost under the corpus model."""
     counts = count_grams(docs).toPandas()  # at most ALPHABET**ORDER rows
     model = KneserNey.from_counts(counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.int64))
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    pairs = count_pairs(docs).toPandas()  # at most 256**2 rows
+    within = pair_bits(pairs["gram"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64))
+    sent = docs.sparkSession.sparkContext.broadcast((model, within))
     fields = [T.StructField(x, T.LongType()) for x in MEASURES] + [T.StructField(x, T.DoubleType()) for x in BITS]
-    return annotate(docs, keep, fields, lambda: _measures(sent.value.bits()))
+    return annotate(docs, keep, fields, lambda: _measures(sent.value[0].bits(), sent.value[1]))
 
 
 def language_bands(measured: DataFrame) -> DataFrame:

@@ -139,6 +139,16 @@ def test_passages_of_items_without_id(spark, block_bytes):
     assert [r.doc_id for r in decontaminate.without_contaminated(docs, unnamed).collect()] == [2]
 
 
+def test_unusual_letters_cost_more_in_every_script(spark):
+    """Made-up sentences, and the same with each letter replaced by another of its script."""
+    plain = ["THE RIVER RUNS TO THE SEA", "река течёт в море и шумит", "川は海へ流れる"]
+    swapped = [plain[0].translate(str.maketrans("EHRST", "QXZJV")), plain[1].translate(str.maketrans("екао", "щёюэ")), plain[2].translate(str.maketrans("川海流", "巛晦琉"))]
+    rows = [(i % 3, False, plain[i % 3] + "\n") for i in range(300)] + [(i, True, t + "\n") for i, t in enumerate(swapped)]
+    docs = spark.createDataFrame(rows, "script long, swapped boolean, text string")
+    bits = {(r.script, r.swapped): r.byte_bits for r in perplexity_bands.measure_quality(docs, ("script", "swapped")).collect()}
+    assert all(bits[i, True] > bits[i, False] + 0.2 for i in range(3)), bits
+
+
 def test_quality_measures(docs, empty):
     for r in perplexity_bands.measure_quality(docs, ("text",)).collect():
         text = r.text or ""
