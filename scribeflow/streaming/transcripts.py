@@ -11,6 +11,8 @@ the same rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,10 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 
 from ..operators import transcripts as T
 from ..tables import RESPONSES
-from .common import committed_versions, file_stream, write_batch
+from .common import SHUFFLE_PARTITIONS, committed_versions, file_stream, shuffle_partitions, stored_bytes, write_batch
+
+#: Bytes of bodies that one task of a merge should take.
+MERGE_BYTES = 64 << 20
 
 LATEST = StructType(
     [
@@ -53,6 +58,14 @@ def _read_version(spark: SparkSession, table_dir: str, version: int | None, sche
     return spark.read.schema(schema).parquet(f"{table_dir}/v={version}")
 
 
+def merge_partitions(spark: SparkSession, parsed: DataFrame, latest_dir: str, base: int | None) -> int:
+    """Partitions for a merge, so that no task's share grows with the batch or the stored bodies."""
+    arriving = parsed.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    stored = 0 if base is None else stored_bytes(spark, f"{latest_dir}/v={base}")
+    # An arriving body travels as text and parsed.
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS)), math.ceil((2 * arriving + stored) / MERGE_BYTES))
+
+
 def merge_segment_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: str) -> None:
     """Fold one micro-batch of fetches into the body store and the segment table.
 
@@ -70,23 +83,24 @@ def merge_segment_batch(spark: SparkSession, batch: DataFrame, batch_id: int, st
         old_latest = _read_version(spark, latest_dir, base, LATEST)
         old_segments = _read_version(spark, segments_dir, _version_at_most(spark, segments_dir, batch_id), SEGMENTS)
 
-        candidates = T.latest_object_bodies(parsed, completed_only=True)
-        newest = F.max_by(F.struct("fetched_at", "body"), F.struct("fetched_at", "body"))
-        merged = (
-            old_latest.unionByName(candidates.select("transcript_id", "fetched_at", "body"))
-            .groupBy("transcript_id")
-            .agg(newest.alias("n"))
-            .select("transcript_id", F.col("n.fetched_at").alias("fetched_at"), F.col("n.body").alias("body"))
-        )
-        merged.write.mode("overwrite").parquet(f"{latest_dir}/v={batch_id + 1}")
-        stored = spark.read.schema(LATEST).parquet(f"{latest_dir}/v={batch_id + 1}")
-
-        changed = candidates.join(stored, ["transcript_id", "fetched_at", "body"]).select(
-            "transcript_id", "fetched_at", "body", "v", F.lit(1).alias("fetches")
-        )
-        new_segments = T.flat_segments(T.envelope(changed)).select(*[f.name for f in SEGMENTS.fields])
-        kept = old_segments.join(changed.select("transcript_id"), "transcript_id", "left_anti")
-        kept.unionByName(new_segments).write.mode("overwrite").parquet(f"{segments_dir}/v={batch_id + 1}")
+        with shuffle_partitions(spark, merge_partitions(spark, parsed, latest_dir, base)):
+            candidates = T.latest_object_bodies(parsed, completed_only=True)
+            newest = F.max_by(F.struct("fetched_at", "body"), F.struct("fetched_at", "body"))
+            merged = (
+                old_latest.unionByName(candidates.select("transcript_id", "fetched_at", "body"))
+                .groupBy("transcript_id")
+                .agg(newest.alias("n"))
+                .select("transcript_id", F.col("n.fetched_at").alias("fetched_at"), F.col("n.body").alias("body"))
+            )
+            merged.write.mode("overwrite").parquet(f"{latest_dir}/v={batch_id + 1}")
+            stored = spark.read.schema(LATEST).parquet(f"{latest_dir}/v={batch_id + 1}")
+
+            changed = candidates.join(stored, ["transcript_id", "fetched_at", "body"]).select(
+                "transcript_id", "fetched_at", "body", "v", F.lit(1).alias("fetches")
+            )
+            new_segments = T.flat_segments(T.envelope(changed)).select(*[f.name for f in SEGMENTS.fields])
+            kept = old_segments.join(changed.select("transcript_id"), "transcript_id", "left_anti")
+            kept.unionByName(new_segments).write.mode("overwrite").parquet(f"{segments_dir}/v={batch_id + 1}")
     finally:
         parsed.unpersist()
 
@@ -100,8 +114,9 @@ def start_segment_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     stream = file_stream(spark, responses_dir, RESPONSES, max_files_per_trigger=max_files_per_trigger)
+    # The batch's session is the query's own, so its settings are too.
     writer = stream.writeStream.foreachBatch(
-        lambda batch, batch_id: merge_segment_batch(spark, batch, batch_id, store_dir)
+        lambda batch, batch_id: merge_segment_batch(batch.sparkSession, batch, batch_id, store_dir)
     ).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
